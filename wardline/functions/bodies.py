@@ -1,78 +1,107 @@
 """Decoding of posted JSON bodies with Spark's VARIANT type.
 
 A body is parsed once into a variant; its records, field kinds and field text
-are read from the variant with built-in expressions, so no Python runs per row.
-Text that is not JSON, or is cut short, parses to NULL.  An object that repeats
-a field name is treated as not JSON, since its record would be ambiguous.
+are read from the variant with built-in expressions, so no Python runs per
+row.  Text that is not JSON, or is cut short, parses to NULL.  An object that
+repeats a field name is treated as not JSON, since its record would be
+ambiguous.
+
+The helpers are used in stages (parse, then kind, then records; extract a
+field, then its kind, then its text), each stage a separate projection over
+named columns.  Spark keeps such projections apart when a costly expression
+is referenced more than once, so every body is parsed once and every field
+extracted once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def _c(col: str | Column) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
 def parse_body(body: str | Column) -> Column:
     """The body as a variant; NULL for NULL, blank, truncated or non-JSON text."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(c)
+    return F.try_parse_json(_c(body))
 
 
-def kind(v: Column) -> Column:
+def kind(v: str | Column) -> Column:
     """The JSON kind of a variant: ``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``VOID`` ..."""
-    return F.schema_of_variant(v)
+    return F.schema_of_variant(_c(v))
 
 
-def is_object(v: Column) -> Column:
-    return kind(v).startswith("OBJECT")
+def records_of(df: DataFrame, body: str, out: str = "_recs") -> DataFrame:
+    """Adds ``out``: the body's records, or NULL unless it is one object or a
+    non-empty array of objects.  Other columns are kept."""
+    keep = [c for c in df.columns if c != body]
+    parsed = df.select(*keep, parse_body(body).alias("_v"))
+    kinded = parsed.select(*keep, "_v", kind("_v").alias("_vk"))
+    arr = F.when(F.col("_vk").startswith("OBJECT"), F.array("_v")).when(
+        F.col("_vk").startswith("ARRAY"), F.try_variant_get("_v", "$", "array<variant>"))
+    arrays = kinded.select(*keep, arr.alias("_arr"))
+    good = (F.col("_arr").isNotNull() & (F.size("_arr") > 0)
+            & F.forall("_arr", lambda r: F.schema_of_variant(r).startswith("OBJECT")))
+    return arrays.select(*keep, F.when(good, F.col("_arr")).alias(out))
 
 
-def records(v: Column) -> Column:
-    """The records of a body: the object itself, or the elements of an array.
+def key_missing(rec: Column, name: str) -> Column:
+    """True when field ``name`` of a record is absent, JSON null or an empty string.
 
-    NULL when the body is neither an object nor a non-empty array of objects.
+    One extraction per call, so it is cheap enough inside a lambda.
     """
-    arr = F.when(is_object(v), F.array(v)).when(
-        kind(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>")
-    )
-    good = arr.isNotNull() & (F.size(arr) > 0) & F.forall(arr, lambda r: is_object(r))
-    return F.when(good, arr)
+    return F.coalesce(F.try_variant_get(rec, f"$.{name}", "string"), F.lit("")) == F.lit("")
 
 
-def field(rec: Column, name: str) -> Column:
+def field(rec: str | Column, name: str) -> Column:
     """The value of field ``name`` of a record: SQL NULL when absent, a variant otherwise."""
-    return F.variant_get(rec, f"$.{name}", "variant")
+    return F.variant_get(_c(rec), f"$.{name}", "variant")
 
 
-def is_absent_or_null(x: Column) -> Column:
-    """True when a field is absent or JSON ``null``."""
-    return x.isNull() | F.is_variant_null(x)
+def described(df: DataFrame, fields: dict[str, str], rec: str = "_rec") -> DataFrame:
+    """Adds, for each ``alias -> field name``: ``alias`` (variant), ``alias_k`` (kind,
+    NULL when absent or JSON null) and ``alias_s`` (decoded text of a JSON string).
+    Drops ``rec``."""
+    keep = [c for c in df.columns if c != rec]
+    extracted = df.select(*keep, *[field(rec, name).alias(a) for a, name in fields.items()])
+    kinds = []
+    for a in fields:
+        present = F.col(a).isNotNull() & ~F.is_variant_null(F.col(a))
+        kinds.append(F.when(present, kind(a)).alias(f"{a}_k"))
+    kinded = extracted.select(*keep, *fields, *kinds)
+    strings = [F.when(F.col(f"{a}_k") == "STRING", F.variant_get(a, "$", "string")).alias(f"{a}_s")
+               for a in fields]
+    return kinded.select(*kinded.columns, *strings)
 
 
-def is_string(x: Column) -> Column:
-    return F.coalesce(kind(x) == F.lit("STRING"), F.lit(False))
+def text(alias: str) -> Column:
+    """A described field as text: a JSON string decoded, any other value as its
+    JSON text, NULL when absent or JSON null."""
+    k = F.col(f"{alias}_k")
+    return F.when(k.isNull(), F.lit(None).cast("string")).when(
+        k == "STRING", F.col(f"{alias}_s")).otherwise(F.to_json(F.col(alias)))
 
 
-def is_number(x: Column) -> Column:
-    k = kind(x)
-    return F.coalesce(k.isin(*NUMBER_KINDS) | k.startswith("DECIMAL"), F.lit(False))
+def is_absent_or_null(alias: str) -> Column:
+    return F.col(f"{alias}_k").isNull()
 
 
-def text(x: Column) -> Column:
-    """A field as text: a JSON string decoded, any other value as its JSON text.
+def is_string(alias: str) -> Column:
+    return F.coalesce(F.col(f"{alias}_k") == F.lit("STRING"), F.lit(False))
 
-    Absent fields and JSON ``null`` give NULL.
-    """
-    return F.when(is_absent_or_null(x), F.lit(None).cast("string")).when(
-        is_string(x), F.variant_get(x, "$", "string")
-    ).otherwise(F.to_json(x))
+
+def is_number(alias: str) -> Column:
+    k = F.col(f"{alias}_k")
+    return F.coalesce(k.isin(*NUMBER_KINDS) | k.startswith("DECIMAL"), F.lit(False))
 
 
-def number_cut(x: Column) -> Column:
-    """A JSON number cut toward zero as a whole number; NULL for anything else."""
-    as_decimal = F.try_variant_get(x, "$", "decimal(38,10)")
-    as_double = F.try_variant_get(x, "$", "double")
+def number_cut(alias: str) -> Column:
+    """A described JSON number cut toward zero as a whole number; NULL for anything else."""
+    as_decimal = F.try_variant_get(alias, "$", "decimal(38,10)")
+    as_double = F.try_variant_get(alias, "$", "double")
     cut = F.coalesce(as_decimal.try_cast("long"), as_double.try_cast("long"))
-    return F.when(is_number(x), cut)
+    return F.when(is_number(alias), cut)

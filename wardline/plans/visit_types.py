@@ -49,13 +49,15 @@ def export_code_counts(ovstist: DataFrame, codes: Sequence[str] = REPORTED_CODES
 
 def visit_type_daily_counts(ovst: DataFrame, ovstist: DataFrame, opdconfig: DataFrame,
                             as_of: DateLike, start: DateLike = REPORT_START,
-                            codes: Sequence[str] = REPORTED_CODES) -> DataFrame:
+                            codes: Sequence[str] = REPORTED_CODES,
+                            only: DataFrame | None = None) -> DataFrame:
     """The visit-type report, ordered by facility then day.
 
     Columns ``hoscode``, ``visit_date`` (``yyyy-MM-dd``) and ``visit_type_<c>``
     per code.  Visits of other, unknown or NULL types still create their
     facility-day (0/0/0 rows); days without visits have no row; future and
-    undated visits are dropped.
+    undated visits are dropped.  ``only`` (hoscode, day) limits the report
+    to those facility-days.
     """
     names = [f"visit_type_{c}" for c in codes]
     site = config_value(opdconfig, "hospitalcode")
@@ -64,6 +66,8 @@ def visit_type_daily_counts(ovst: DataFrame, ovstist: DataFrame, opdconfig: Data
         day_of("vstdate").alias("day"),
         "ovstist",
     )
+    if only is not None:
+        visits = visits.join(only.select("hoscode", "day"), ["hoscode", "day"], "left_semi")
     typed = lookup(visits, export_code_counts(ovstist, codes), "ovstist")
     daily = typed.groupBy("hoscode", "day").agg(
         *[F.sum(F.coalesce(F.col(n), F.lit(0))).cast("long").alias(n) for n in names]
@@ -71,6 +75,15 @@ def visit_type_daily_counts(ovst: DataFrame, ovstist: DataFrame, opdconfig: Data
     return daily.orderBy("hoscode", "day").select("hoscode", iso_text("day").alias("visit_date"), *names)
 
 
+def touched_facility_days(ovst: DataFrame, opdconfig: DataFrame, as_of: DateLike,
+                          start: DateLike = REPORT_START) -> DataFrame:
+    """Distinct (hoscode, day) of the given visit rows inside the report range."""
+    site = config_value(opdconfig, "hospitalcode")
+    rows = ovst.where(between_dates("vstdate", start, as_of))
+    return rows.select(resolve_facility(F.col("hcode"), site).alias("hoscode"),
+                       day_of("vstdate").alias("day")).distinct()
+
+
 def visit_export_codes(ovst: DataFrame, ovstist: DataFrame, opdconfig: DataFrame) -> DataFrame:
     """Every visit with its resolved facility, day and export code, all dates.
 
