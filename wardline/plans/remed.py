@@ -268,12 +268,16 @@ def daily_distinct_patients(opitemrece: DataFrame, drugitems: DataFrame) -> Data
 
 
 def approx_daily_distinct_patients(opitemrece: DataFrame, drugitems: DataFrame,
-                                   relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per day from a mergeable sketch (HyperLogLog++).
-
-    Reads only the registered lines with a patient, never builds baskets, and merges
-    fixed-size sketches across tasks, so its cost stays flat as history grows.
+                                   lg_nominal_entries: int = 14) -> DataFrame:
+    """Estimated distinct patients per day from mergeable theta sketches.
+
+    Reads only the registered lines with a patient, never builds baskets, and
+    merges fixed-size sketches across tasks, so its cost stays flat as history
+    grows.  A sketch keeps up to ``2 ** lg_nominal_entries`` patient hashes, so
+    a day with fewer patients is counted exactly; beyond that the relative
+    standard error is about ``1 / sqrt(2 ** lg_nominal_entries)`` (0.8 %).
     """
     lines = keep_registered(opitemrece.where(F.col("hn").isNotNull()), drugitems, "icode")
-    return lines.select("hn", F.to_date("vstdate").alias("day")).groupBy("day").agg(
-        F.approx_count_distinct("hn", rsd=relative_error).cast("double").alias("patients_approx"))
+    per_day = lines.select("hn", F.to_date("vstdate").alias("day")).groupBy("day").agg(
+        F.theta_sketch_agg("hn", lg_nominal_entries).alias("_sketch"))
+    return per_day.select("day", F.theta_sketch_estimate("_sketch").cast("double").alias("patients_approx"))
