@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table; beyond the bound the frame is returned unmarked.
+    ``bound_by`` is a frame with at least as many rows as ``df`` (the raw
+    register ``df`` was filtered, deduplicated or aggregated from); counting
+    it needs no shuffle.  The check reads at most ``max_rows + 1`` rows, so it
+    stays cheap on a large table; beyond the bound the frame is returned
+    unmarked and the planner picks a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound_by is None else bound_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -41,7 +46,7 @@ def keep_registered(df: DataFrame, register: DataFrame, on: str,
     A semi join: a register listing a code twice does not duplicate rows.
     """
     keys = register.select(on).where(F.col(on).isNotNull()).distinct()
-    return df.join(bounded_broadcast(keys, max_rows), on, "left_semi")
+    return df.join(bounded_broadcast(keys, max_rows, bound_by=register.select(on)), on, "left_semi")
 
 
 def without(df: DataFrame, events: DataFrame, on: str) -> DataFrame:

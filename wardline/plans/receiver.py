@@ -54,8 +54,10 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
 
 def _described(payloads: DataFrame, accepted_only: bool) -> DataFrame:
     d = decode(payloads)
-    d = d.where(F.col("valid")) if accepted_only else d.where(F.col("_recs").isNotNull())
-    rows = d.select("payload_id", "received_at", F.posexplode("_recs").alias("position", "_rec")) \
+    # Exploding NULL gives no rows; a filter here would be pushed below the
+    # decoding projections and parse every body again inside the predicate.
+    recs = F.when(F.col("valid"), F.col("_recs")) if accepted_only else F.col("_recs")
+    rows = d.select("payload_id", "received_at", F.posexplode(recs).alias("position", "_rec")) \
         .withColumn("position", F.col("position").cast("int"))
     return B.described(rows, RECORD_FIELDS)
 
@@ -91,7 +93,7 @@ def _checked(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
     )
     register = hospital.select(F.col("hospcode").alias("_code")).where(F.col("_code").isNotNull()) \
         .distinct().withColumn("_registered", F.lit(True))
-    j = rows.join(bounded_broadcast(register), "_code", "left")
+    j = rows.join(bounded_broadcast(register, bound_by=hospital.select("hospcode")), "_code", "left")
     registered = F.col("code_ok") & F.col("_registered").isNotNull()
     return j.withColumn("registered", registered) \
         .withColumn("ok", F.col("registered") & F.col("date_ok") & F.col("counts_ok"))

@@ -39,7 +39,8 @@ def run_visit_type_stream(spark: SparkSession, landing: str, ovstist: DataFrame,
     kept = visits.where(between_dates("vstdate", start, as_of)).select(
         resolve_facility(F.col("hcode"), site).alias("hoscode"), day_of("vstdate").alias("visit_date"),
         "ovstist")
-    typed = kept.join(bounded_broadcast(export_code_counts(ovstist)), "ovstist", "left")
+    per_type = bounded_broadcast(export_code_counts(ovstist), bound_by=ovstist.select("ovstist"))
+    typed = kept.join(per_type, "ovstist", "left")
     running = typed.groupBy("hoscode", "visit_date").agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in COUNT_COLUMNS])
 
