@@ -70,6 +70,17 @@ def refresh_remed(spark: SparkSession, tables: dict[str, DataFrame], as_of: Date
     write_upsert(spark, updates, destination, KEYS, STORED_REMED)
 
 
+def remed_inputs_for(tables: dict[str, DataFrame], first: DateLike, last: DateLike) -> dict[str, DataFrame]:
+    """The re-medication inputs every report day from ``first`` to ``last`` can touch, persisted."""
+    from wardline.functions.dates import between_dates
+    lo = shift(first, -(remed.WINDOW_DAYS - 1) - remed.MAX_GAP)
+    lines = tables["opitemrece"].where(between_dates("vstdate", lo, last)).persist()
+    vns = lines.select("vn").distinct()
+    return dict(tables, opitemrece=lines,
+                ovstdiag=tables["ovstdiag"].join(vns, "vn", "left_semi").persist(),
+                doctor_operation=tables["doctor_operation"].join(vns, "vn", "left_semi").persist())
+
+
 def replay(refresh, spark: SparkSession, tables: dict[str, DataFrame], first: DateLike, last: DateLike,
            destination: str) -> None:
     """Run a refresh for each report day from ``first`` to ``last``, in order, on one destination."""
