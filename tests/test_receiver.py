@@ -158,14 +158,17 @@ def test_documented_bodies(spark):
         (3, '[{"hoscode": "10666"}]'),
         (4, "[]"), (5, "   "), (6, "not json"), (7, None), (8, "[1, 2]"), (9, '{"data": [{"hoscode": "1"}]}'),
         (10, '[{"hoscode": "10666", "visit_date": "2026-04-01", "visit_type_2": 3.7, "visit_type_3": -0.5}]'),
+        (11, '{"hoscode": "10666", "visit_date": "2026-04-01"} trailing'),
+        (12, ' {"hoscode": "10666", "visit_date": "2026-04-01"}\n'),
     ]
     payloads = spark.createDataFrame([(i, dt.datetime(2026, 4, 1), None, b) for i, b in bodies], PAYLOADS)
     hospital = spark.createDataFrame([("10666", None, None, None), ("10667", None, None, None)], HOSPITAL)
     val = {r.payload_id: (r.valid, r.reason, r.n_records) for r in rc.payload_validation(payloads).collect()}
     assert val[1] == (True, None, 1) and val[2] == (True, None, 2)
     assert val[3] == (False, "missing_key", 1) and val[9] == (False, "missing_key", 1)
-    for i in (4, 5, 6, 7, 8):
+    for i in (4, 5, 6, 7, 8, 11):
         assert val[i] == (False, "empty_or_invalid", None)
+    assert val[12] == (True, None, 1)
     norm = {(r.payload_id, r.position): r for r in rc.payload_records_normalized(payloads, hospital).collect()}
     assert (norm[(2, 0)].visit_type_2, norm[(2, 0)].visit_type_3) == (0, 0)
     assert (norm[(10, 0)].visit_type_2, norm[(10, 0)].visit_type_3) == (3, 0)

@@ -2,9 +2,9 @@
 
 A body is parsed once into a variant; its records, field kinds and field text
 are read from the variant with built-in expressions, so no Python runs per
-row.  Text that is not JSON, or is cut short, parses to NULL.  An object that
-repeats a field name is treated as not JSON, since its record would be
-ambiguous.
+row.  Text that is not JSON, is cut short, or carries text after the JSON value,
+is invalid.  An object that repeats a field name is treated as not JSON,
+since its record would be ambiguous.
 
 The helpers are used in stages (parse, then kind, then records; extract a
 field, then its kind, then its text), each stage a separate projection over
@@ -39,12 +39,16 @@ def records_of(df: DataFrame, body: str, out: str = "_recs") -> DataFrame:
     """Adds ``out``: the body's records, or NULL unless it is one object or a
     non-empty array of objects.  Other columns are kept."""
     keep = [c for c in df.columns if c != body]
-    parsed = df.select(*keep, parse_body(body).alias("_v"))
-    kinded = parsed.select(*keep, "_v", kind("_v").alias("_vk"))
+    # The parser stops after the first complete value; text after it (other
+    # than white space) makes the body invalid.  An object or array body ends
+    # in a closing brace or bracket.
+    closed = F.coalesce(F.col(body).rlike(r"[}\]]\s*\z"), F.lit(False))
+    parsed = df.select(*keep, parse_body(body).alias("_v"), closed.alias("_closed"))
+    kinded = parsed.select(*keep, "_v", "_closed", kind("_v").alias("_vk"))
     arr = F.when(F.col("_vk").startswith("OBJECT"), F.array("_v")).when(
         F.col("_vk").startswith("ARRAY"), F.try_variant_get("_v", "$", "array<variant>"))
-    arrays = kinded.select(*keep, arr.alias("_arr"))
-    good = (F.col("_arr").isNotNull() & (F.size("_arr") > 0)
+    arrays = kinded.select(*keep, arr.alias("_arr"), "_closed")
+    good = (F.col("_closed") & F.col("_arr").isNotNull() & (F.size("_arr") > 0)
             & F.forall("_arr", lambda r: F.schema_of_variant(r).startswith("OBJECT")))
     return arrays.select(*keep, F.when(good, F.col("_arr")).alias(out))
 
