@@ -39,7 +39,7 @@ def null_basket_visits(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame
 def visits_without_diagnosis(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag: DataFrame) -> DataFrame:
     """Dispensing visits whose visit number has no non-NULL diagnosis code."""
     visits = drug_baskets(opitemrece, drugitems).select("hn", "vn", "vstdate")
-    return without(visits, diagnosis_sets(ovstdiag), "vn")
+    return without(visits, diagnosis_sets(ovstdiag), "vn").select("hn", "vn", "vstdate")
 
 
 def split_day_visits(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame:
