@@ -37,7 +37,7 @@ LATIN = re.compile("[\\x00-\\u024f]*")
 LATIN_PIECES = re.compile(SHAPE.format("A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f",
                                        "0-9\xb2\xb3\xb9\xbc-\xbe", "\\t-\\r \x85\xa0"))
 SLICE = 1 << 14
-MEMO_PIECES = 800_000
+MEMO_PIECES = 250_000
 MEMO_LENGTH = 64
 EMPTY = np.zeros(0, np.int32)
 
