@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import bpe, dedup, sharding
+from wardline.llm import bpe, decontaminate, dedup, quality, sharding
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -30,6 +30,27 @@ def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
     return bpe.token_digests(read(spark, tables, "documents"), tokenizer())
 
 
+def training_rows(df: DataFrame, key: str, parts: int, held: int) -> DataFrame:
+    """Rows whose key, by the CRC-32 of its text modulo ``parts``, is not held out."""
+    return df.where(F.crc32(F.col(key).cast("string")) % parts != held)
+
+
+def score_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document's whole text, learned from two thirds of the labelled documents."""
+    documents = read(spark, tables, "documents")
+    net = quality.train(documents.select("doc_id", "text"),
+                        training_rows(read(spark, tables, "labels"), "doc_id", 3, 1))
+    scored = documents.select("doc_id", quality.quality_of("text", net).alias("score"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def find_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of texts equal but for white space, and whether it is the one to keep."""
     return dedup.exact_duplicates(read(spark, tables, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items that documents contain, at least four fifths of their word shingles."""
+    return decontaminate.contained_items(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
