@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import bpe, decontaminate, dedup, quality, sharding
+from wardline.llm import bpe, decontaminate, dedup, licenses, quality, sharding, urls, warc
+
+
+URL_RULES = [
+    urls.Rule("block", "net"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+]
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -54,3 +62,18 @@ def find_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items that documents contain, at least four fifths of their word shingles."""
     return decontaminate.contained_items(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page's record after the pages were written to web archives and read back."""
+    return warc.archived_pages(read(spark, tables, "pages"))
+
+
+def judge_page_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return urls.judge_urls(read(spark, tables, "pages"), URL_RULES)
+
+
+def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return licenses.license_notices(read(spark, tables, "documents"))
