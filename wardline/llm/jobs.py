@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import bpe, decontaminate, dedup, licenses, quality, sharding, urls, warc
+from wardline.llm import bpe, decontaminate, dedup, licenses, quality, sharding, similarity, urls, warc
 
 
 URL_RULES = [
@@ -77,3 +77,8 @@ def judge_page_urls(spark: SparkSession, tables: str) -> DataFrame:
 def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """License phrases and notices of every document."""
     return licenses.license_notices(read(spark, tables, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least nine tenths alike."""
+    return similarity.similar_groups(read(spark, tables, "documents"), width=3, percent=90)
