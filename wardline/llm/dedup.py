@@ -101,3 +101,25 @@ def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     kept = F.col(key).eqNullSafe(F.col("keep_id")) & (F.col("_chars") == F.col("keep_chars"))
     return hashed.join(index, ["hash", "digest"]).select(
         key, "keep_id", "group_size", kept.alias("kept"), F.col("digest").alias("text_sha256"))
+
+
+def without_rows(df: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``df`` without the rows whose key is in ``dropped``.
+
+    The keys are written first, so the planner knows their size and moves no texts where they are few.
+    """
+    at = new_folder(df.sparkSession, "dropped-keys")
+    dropped.select(key).distinct().write.parquet(at)
+    return df.join(df.sparkSession.read.parquet(at), key, "left_anti").select(*df.columns)
+
+
+def without_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The staying row of every group of equal texts, with all its columns."""
+    judged = exact_duplicates(df, key, text)
+    kept = judged.where("kept").groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    at = new_folder(df.sparkSession, "repeated-keys")
+    kept.where("rows > 1").select(key).write.parquet(at)
+    repeated = df.sparkSession.read.parquet(at)
+    left = without_rows(df, judged.where("not kept"), key)
+    return left.join(repeated, key, "left_anti").select(*df.columns).unionByName(
+        left.join(repeated, key, "left_semi").select(*df.columns).dropDuplicates([key]))
