@@ -13,7 +13,7 @@ import io
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.workspace import new_folder
@@ -135,18 +135,19 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """
     payload = F.coalesce(F.col(body), F.lit("")).cast("binary")
     rows = pages.select(F.coalesce(F.col(key).cast("string"), F.lit("null")).alias("key"), F.col(key).alias("order"),
-                        F.col(url).alias("url"), payload.alias("payload"))
-    known = rows.select("key", "order", F.octet_length("payload").alias("size"),
-                        base32_sha1(F.col("payload")).alias("digest"))
+                        F.col(url).alias("url"), payload.alias("payload")).withColumn("hash", F.xxhash64("payload"))
+    known = rows.select("key", "hash", "order", F.octet_length("payload").alias("size"),
+                        base32_sha1(F.col("payload")).alias("digest")).groupBy("key", "hash", "digest", "size").agg(
+        F.min("order").alias("order"), F.count(F.lit(1)).alias("copies"))
     first = known.where(F.col("size") >= least_revisit).groupBy("digest").agg(
         F.coalesce(F.min("order").cast("string"), F.lit("null")).alias("first"))
-    plan = known.select("key", "digest").distinct().join(first, "digest", "left")
-    joined = rows.withColumn("digest", base32_sha1(F.col("payload"))).join(plan, ["key", "digest"])
-    copy = F.row_number().over(Window.partitionBy("key", "digest").orderBy("url"))
-    name = lambda k, *more: F.concat(F.lit("<urn:page:"), F.url_encode(k), F.lit(":"), F.col("digest"), *more, F.lit(">"))
-    named = joined.withColumn("copy", copy).select(
-        name(F.col("key"), F.when(F.col("copy") > 1, F.concat(F.lit(":"), "copy")).otherwise("")).alias("name"),
-        "url", "digest", F.when(F.col("first") != F.col("key"), name(F.col("first"))).alias("origin"), "payload")
+    # The small side is hashed, so that the payloads need no sorting.
+    plan = known.join(first, "digest", "left").drop("size", "order").hint("shuffle_hash")
+    name = lambda k: F.concat(F.lit("<urn:page:"), F.url_encode(k), F.lit(":"), F.col("digest"))
+    copy = F.when(F.col("copies") > 1, F.concat(F.lit(":"), F.monotonically_increasing_id())).otherwise("")
+    named = rows.drop("order").join(plan, ["key", "hash"]).select(
+        F.concat(name(F.col("key")), copy, F.lit(">")).alias("name"), "url", "digest",
+        F.when(F.col("first") != F.col("key"), F.concat(name(F.col("first")), F.lit(">"))).alias("origin"), "payload")
     # The writer ends every value with the two line ends that close a record.
     named.mapInArrow(_writer(segment_bytes), "value binary").select(F.col("value").cast("string")).write \
         .option("lineSep", (END + END).decode()).option("compression", "gzip") \
@@ -199,10 +200,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     page = lambda name: F.url_decode(F.split_part(name, F.lit(":"), F.lit(3)))
     read = records.select("name", "type", "refers_to", F.replace("digest", F.lit("sha1:"), F.lit("")).alias("digest"),
                           payload_of(F.when(F.col("type") == "response", F.col("block"))).alias("payload"))
-    return read.select("name", page(F.col("name")).alias("key"), F.col("type").alias("record_type"),
+    return read.select(page(F.col("name")).alias("key"), F.col("type").alias("record_type"),
                        F.col("digest").alias("payload_digest"), "payload",
                        F.octet_length("payload").cast("long").alias("payload_bytes"),
-                       page(F.col("refers_to")).alias("refers_to"), F.col("refers_to").alias("origin"))
+                       page(F.col("refers_to")).alias("refers_to"))
 
 
 def archived_pages(pages: DataFrame, key: str = "page_id", url: str = "url", body: str = "html") -> DataFrame:
@@ -211,13 +212,13 @@ def archived_pages(pages: DataFrame, key: str = "page_id", url: str = "url", bod
     path = new_folder(spark, "archives")
     write_archives(pages, path, key, url, body)
     described = read_archives(spark, path).select(
-        "name", "origin", "key", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        "key", "payload_bytes", "payload_digest", "record_type", "refers_to")
     catalogue = new_folder(spark, "archive-catalogue")
     described.write.parquet(catalogue)
     records = spark.read.parquet(catalogue)
-    sizes = records.where(F.col("record_type") == "response").select(
-        F.col("name").alias("origin"), F.col("payload_bytes").alias("_held"))
+    sizes = records.where(F.col("record_type") == "response").groupBy("payload_digest").agg(
+        F.max("payload_bytes").alias("_held"))
     kind = pages.schema[key].dataType
-    return records.join(sizes, "origin", "left").select(
+    return records.join(sizes, "payload_digest", "left").select(
         F.col("key").try_cast(kind).alias(key), F.coalesce("payload_bytes", "_held").alias("payload_bytes"),
         "payload_digest", "record_type", F.col("refers_to").try_cast(kind).alias("refers_to"))
