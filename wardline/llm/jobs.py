@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import bpe, decontaminate, dedup, licenses, quality, sharding, similarity, urls, warc
+from wardline.llm import bpe, decontaminate, dedup, language_model, licenses, quality, sharding, similarity, urls, warc
 
 
 URL_RULES = [
@@ -82,3 +82,11 @@ def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least nine tenths alike."""
     return similarity.similar_groups(read(spark, tables, "documents"), width=3, percent=90)
+
+
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model scores of every document, learned from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    documents = read(spark, tables, "documents").withColumn("learn", ~held_out)
+    scored = language_model.score_texts(documents, F.col("learn"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
