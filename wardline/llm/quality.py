@@ -65,7 +65,7 @@ def score(net: Network, text: bytes) -> float:
     strongest = None
     step = SLAB * BLOCK
     for at in range(0, max(1, len(text)), step):
-        blocks = blocks_of(text[at:at + step + BLOCK])  # one block more: the next slab's first
+        blocks = blocks_of(text[at:at + step + 2 * BLOCK])[:SLAB + 1]  # with the next slab's first
         best = _traits(net, _pooled(net, blocks)).max(0)
         strongest = best if strongest is None else np.maximum(strongest, best)
     return float(1 / (1 + np.exp(-np.clip(strongest @ net["weights"] + net["bias"][0], -30, 30))))
