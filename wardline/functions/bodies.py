@@ -39,16 +39,20 @@ def records_of(df: DataFrame, body: str, out: str = "_recs") -> DataFrame:
     """Adds ``out``: the body's records, or NULL unless it is one object or a
     non-empty array of objects.  Other columns are kept."""
     keep = [c for c in df.columns if c != body]
-    # The parser stops after the first complete value; text after it (other
-    # than white space) makes the body invalid.  An object or array body ends
-    # in a closing brace or bracket.
-    closed = F.coalesce(F.col(body).rlike(r"[}\]]\s*\z"), F.lit(False))
-    parsed = df.select(*keep, parse_body(body).alias("_v"), closed.alias("_closed"))
-    kinded = parsed.select(*keep, "_v", "_closed", kind("_v").alias("_vk"))
+    # The parser stops after the first complete value.  Wrapped in an array before the
+    # body's own hash, the body is one JSON value exactly when the array has two
+    # elements and ends in that hash.
+    digest = F.sha2(F.col(body), 256)
+    wrapped = F.concat(F.lit("["), F.col(body), F.lit(',"'), digest, F.lit('"]'))
+    pairs = df.select(*keep, F.try_variant_get(parse_body(wrapped), "$", "array<variant>").alias("_pair"),
+                      digest.alias("_digest"))
+    one = (F.size("_pair") == 2) & (F.try_variant_get(F.get("_pair", 1), "$", "string") == F.col("_digest"))
+    parsed = pairs.select(*keep, F.when(one, F.get("_pair", 0)).alias("_v"))
+    kinded = parsed.select(*keep, "_v", kind("_v").alias("_vk"))
     arr = F.when(F.col("_vk").startswith("OBJECT"), F.array("_v")).when(
         F.col("_vk").startswith("ARRAY"), F.try_variant_get("_v", "$", "array<variant>"))
-    arrays = kinded.select(*keep, arr.alias("_arr"), "_closed")
-    good = (F.col("_closed") & F.col("_arr").isNotNull() & (F.size("_arr") > 0)
+    arrays = kinded.select(*keep, arr.alias("_arr"))
+    good = (F.col("_arr").isNotNull() & (F.size("_arr") > 0)
             & F.forall("_arr", lambda r: F.schema_of_variant(r).startswith("OBJECT")))
     return arrays.select(*keep, F.when(good, F.col("_arr")).alias(out))
 

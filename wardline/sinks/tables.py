@@ -9,6 +9,7 @@ it was.  The swap is not atomic and assumes one writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from wardline.operators.upsert import upsert
-from wardline.workspace import new_folder
+
+STAGE = "_staged-"  # readers of the table skip names that begin with an underscore
 
 
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -36,6 +38,24 @@ def write_table(df: DataFrame, path: str, partition_by: str) -> None:
     df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 
+def _swap_in(spark: SparkSession, stage: str, path: str, schema: T.StructType, partition_by: str) -> None:
+    staged = spark.read.schema(schema).parquet(stage).select(*schema.fieldNames())
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(partition_by).parquet(path)
+
+
+def finish_interrupted(spark: SparkSession, path: str, schema: T.StructType, partition_by: str = "visit_date") -> None:
+    """Swap in every completely staged copy that an earlier run left at ``path``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    for found in files.globStatus(hadoop.Path(root, f"{STAGE}*")) or []:
+        done = hadoop.Path(found.getPath(), "_DONE")
+        if files.exists(hadoop.Path(found.getPath(), "_SUCCESS")) and not files.exists(done):
+            _swap_in(spark, found.getPath().toString(), path, schema, partition_by)
+            files.create(done).close()
+
+
 def write_upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
                  schema: T.StructType, partition_by: str = "visit_date",
                  merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
@@ -46,6 +66,9 @@ def write_upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
     """
     updates = updates.select(*schema.fieldNames())
     current = read_keyed(spark, path, schema)
+    if current is not None:
+        finish_interrupted(spark, path, schema, partition_by)
+        current = read_keyed(spark, path, schema)
     merge = merge or (lambda cur, upd: upsert(cur, upd, keys))
     if current is None:
         write_table(merge(updates.limit(0), updates), path, partition_by)
@@ -53,8 +76,8 @@ def write_upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
     touched = updates.select(partition_by).distinct()
     affected = current.join(touched, partition_by, "left_semi")
     merged = merge(affected, updates)
-    stage = new_folder(spark, "upsert-stage")
+    stage = f"{path}/{STAGE}{uuid.uuid4().hex[:12]}"
     merged.write.partitionBy(partition_by).parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage).select(*schema.fieldNames())
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_by).parquet(path)
+    _swap_in(spark, stage, path, schema, partition_by)
+    staged = spark._jvm.org.apache.hadoop.fs.Path(stage)
+    staged.getFileSystem(spark._jsc.hadoopConfiguration()).delete(staged, True)
