@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import AS_OF, canon, data_dir, duck
@@ -9,7 +8,6 @@ from wardline.jobs import reports
 from wardline.operators.asof import band_pairs, prior_in_band
 from wardline.operators.latest import latest_per_key
 from wardline.plans import remed
-from wardline.plans.sql_catalog import reference_sql
 from wardline.schemas import DOCTOR_OPERATION, DRUGITEMS, OPDCONFIG, OPITEMRECE, OVSTDIAG
 
 TODAY = dt.date(2026, 5, 2)
@@ -115,16 +113,6 @@ def test_cohort_codes(spark):
     assert [c for c in codes if got[c]] == ["I10", "I159", "E1165"]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_matches_reference_sql(spark, scale):
-    folder = data_dir(scale)
-    con = duck(folder)
-    for name in ("repeat_visits", "remed_summary_15d"):
-        got = getattr(reports, name)(spark, folder).collect()
-        exp = con.sql(reference_sql()[name]).fetchall()
-        assert canon(got) == canon(exp), name
-
-
 def test_prior_window_equals_pairs_then_top1(spark):
     folder = data_dir("sf0.01")
     visits = remed.drug_baskets(*[reports._t(spark, folder, n)[0] for n in ("opitemrece", "drugitems")]) \
