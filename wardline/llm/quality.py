@@ -64,7 +64,7 @@ def score(net: Network, text: bytes) -> float:
     """Probability of good quality of one whole text."""
     strongest = None
     step = SLAB * BLOCK
-    for at in range(0, max(1, len(text)), step):
+    for at in range(0, max(1, len(text) - BLOCK), step):  # the last block alone was in the slab before
         blocks = blocks_of(text[at:at + step + 2 * BLOCK])[:SLAB + 1]  # with the next slab's first
         best = _traits(net, _pooled(net, blocks)).max(0)
         strongest = best if strongest is None else np.maximum(strongest, best)
