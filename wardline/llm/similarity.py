@@ -28,6 +28,8 @@ from wardline.llm.components import connected_components
 from wardline.llm.words import ODD, hashed_words, mix, shingles
 from wardline.workspace import new_folder
 
+FILTER_BITS = 1 << 27
+
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     data = texts.cast(pa.large_binary())
@@ -108,6 +110,27 @@ def _signature_lists(sets: str, percent: int) -> Column:
     return signed(sets)
 
 
+def _possibly_in(keys: DataFrame, key: str) -> Column:
+    """Whether a row's key may be among ``keys``: never false for one of them, sometimes true for others.
+
+    One bit is kept for every hash value, so the filter takes 16 MB at most, however many keys there are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bits = np.zeros(FILTER_BITS, bool)
+    part, at = F.bitmap_bucket_number(place + 1), F.bitmap_bit_position(place + 1)
+    for n, found in keys.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(at)).collect():
+        held = np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")
+        bits[(n - 1) * len(held):n * len(held)] = held
+    packed = keys.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+
+    @F.arrow_udf("boolean")
+    def seen(places: pa.Array) -> pa.Array:
+        p = places.to_numpy()
+        return pa.array((packed.value[p >> 3] >> (p & 7) & 1).astype(bool))
+
+    return seen(place)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` with both sets, their sizes and whether they are similar."""
     one = sets.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("set").alias("set_a"))
@@ -136,14 +159,19 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
                           set_summaries(text, width, min(1.0, 0.015 * (100 - percent))).alias("_s")).select(
         "doc", "_s.*"), "summaries")
     groups = rows.where("n > 0").groupBy("set_hash", "n").agg(F.min("doc").alias("doc"))
-    # A shingle with one set hash only occurs nowhere else.
-    alone = rows.select("set_hash", F.explode("low").alias("shingle")).groupBy("shingle").agg(
-        F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("other")).where("set_hash = other") \
-        .groupBy("set_hash").agg(F.count(F.lit(1)).alias("alone"))
-    possible = kept(groups.join(alone, "set_hash", "left").where(
-        100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).select("doc"), "possible")
-    texts = df.select(F.col(key).alias("doc"), F.col(text).alias("_text")).join(possible, "doc", "left_semi")
-    sets = kept(texts.select("doc", shingle_sets("_text", width).alias("set")).dropDuplicates(["doc"]).select(
+    possible = groups
+    for again in (False, True):  # without the sets that dropped out, more shingles occur once
+        present = rows.where(_possibly_in(possible, "set_hash")) if again else rows
+        # A shingle with one set hash only occurs nowhere else.
+        alone = present.select("set_hash", F.explode("low").alias("shingle")).groupBy("shingle").agg(
+            F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("other")).where("set_hash = other") \
+            .groupBy("set_hash").agg(F.count(F.lit(1)).alias("alone"))
+        possible = kept(possible.join(alone, "set_hash", "left").where(
+            100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).select("set_hash", "n", "doc"), "possible")
+    # The filter spares most other texts the way to the join, and one shuffle serves both steps.
+    texts = df.select(F.col(key).alias("doc"), F.col(text).alias("_text")).where(_possibly_in(possible, "doc")) \
+        .dropDuplicates(["doc"]).join(possible.select("doc"), "doc", "left_semi")
+    sets = kept(texts.select("doc", shingle_sets("_text", width).alias("set")).select(
         "doc", F.size("set").alias("n"), "set"), "sets")
 
     signed = kept(sets.select("doc", F.explode(_signature_lists("set", percent)).alias("signature")), "signatures")
