@@ -1,6 +1,11 @@
+import http.client
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from wardline.functions.dates import time_lit
+from wardline.sinks.http import urllib_transport
 from wardline.sources.jdbc import JdbcSource
 from wardline.sources.sql import run_sql
 from wardline.sources.tables import load_tables
@@ -27,3 +32,25 @@ def test_run_sql_last_result_wins(spark):
         run_sql(spark, tables, [])
     with pytest.raises(ValueError):
         run_sql(spark, tables, ["CREATE OR REPLACE TEMPORARY VIEW y AS SELECT 1 AS c"])
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    seen = []
+    try:
+        for zone in ("UTC", "Asia/Bangkok", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            t = load_tables(spark, data_dir("sf0.001"), ["payloads", "ovst"])
+            days = t["payloads"].groupBy(F.to_date("received_at").alias("day")).count().orderBy("day").collect()
+            seen.append((days, t["ovst"].where(F.col("last_update") > time_lit("2026-05-01 12:00:00")).count()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen[0][1] > 0 and seen[0] == seen[1] == seen[2]
+
+
+def test_malformed_answers_are_recorded_not_raised(monkeypatch):
+    def broken(*args, **kwargs):
+        raise http.client.BadStatusLine("?")
+
+    monkeypatch.setattr("urllib.request.urlopen", broken)
+    with pytest.raises(ConnectionError):
+        urllib_transport("http://receiver.invalid", b"[]", 1)

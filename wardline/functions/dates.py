@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The sites run their reports on Bangkok time.
@@ -25,11 +25,14 @@ def to_pydate(value: DateLike | None, time_zone: str = SITE_TIME_ZONE) -> dt.dat
     return dt.date.fromisoformat(str(value)[:10])
 
 
-def to_pydatetime(value: str | dt.datetime) -> dt.datetime:
-    """A Python datetime from ISO text or a datetime."""
-    if isinstance(value, dt.datetime):
-        return value
-    return dt.datetime.fromisoformat(str(value))
+def time_lit(value: str | dt.datetime) -> Column:
+    """A wall-clock time, from ISO text or a datetime, as a literal without a zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def in_session_zone(df: DataFrame) -> DataFrame:
+    """``df`` with its wall-clock times as timestamps that read the same in the session's zone."""
+    return df.withColumns({c: F.col(c).cast("timestamp") for c, kind in df.dtypes if kind == "timestamp_ntz"})
 
 
 def date_lit(value: DateLike) -> Column:

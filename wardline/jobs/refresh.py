@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import to_pydatetime
+from wardline.functions.dates import time_lit
 from wardline.jobs import AS_OF, PREVIOUS_RUN
 from wardline.plans import refresh as rf
 from wardline.schemas import STORED_REMED, STORED_VISIT_TYPE
@@ -51,12 +51,11 @@ def visit_type_incremental_refresh(spark: SparkSession, tables_dir: str, as_of:
     table refreshed from the visit rows written at or before ``cutoff``.
     """
     t = load_tables(spark, tables_dir, VISIT_TABLES)
-    since = to_pydatetime(cutoff)
     if destination is None:
         destination = _seeded(spark, t, None)
-        early = dict(t, ovst=t["ovst"].where(F.col("last_update") <= F.lit(since)))
+        early = dict(t, ovst=t["ovst"].where(F.col("last_update") <= time_lit(cutoff)))
         rf.refresh_visit_types(spark, early, as_of, destination)
-    rf.refresh_touched_visit_types(spark, t, as_of, since, destination)
+    rf.refresh_touched_visit_types(spark, t, as_of, cutoff, destination)
     return rf.read_destination(spark, destination, STORED_VISIT_TYPE)
 
 

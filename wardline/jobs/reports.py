@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import to_pydatetime
+from wardline.functions.dates import time_lit
 from wardline.jobs import AS_OF, PREVIOUS_RUN
 from wardline.plans import quality, remed, visit_types
 from wardline.sources.tables import load_tables
@@ -74,7 +74,7 @@ def visit_type_late_corrections(spark: SparkSession, tables_dir: str, as_of: str
                                 cutoff: str = PREVIOUS_RUN) -> DataFrame:
     """Facility-days that change once visits written after ``cutoff`` are included."""
     ovst, ovstist, opdconfig = _t(spark, tables_dir, "ovst", "ovstist", "opdconfig")
-    early = ovst.where(F.col("last_update") <= F.lit(to_pydatetime(cutoff)))
+    early = ovst.where(F.col("last_update") <= time_lit(cutoff))
     before = visit_types.visit_type_daily_counts(early, ovstist, opdconfig, as_of)
     after = visit_types.visit_type_daily_counts(ovst, ovstist, opdconfig, as_of)
     return visit_types.late_corrections(before, after)
@@ -166,7 +166,7 @@ def remed_late_corrections(spark: SparkSession, tables_dir: str, as_of: str = AS
     """How each day's count changes once item lines written after ``cutoff`` are included."""
     opitemrece, drugitems, ovstdiag, doctor_operation, opdconfig = _t(
         spark, tables_dir, "opitemrece", "drugitems", "ovstdiag", "doctor_operation", "opdconfig")
-    early = opitemrece.where(F.col("last_modified") <= F.lit(to_pydatetime(cutoff)))
+    early = opitemrece.where(F.col("last_modified") <= time_lit(cutoff))
     before = remed.remed_summary_15d(early, drugitems, ovstdiag, doctor_operation, opdconfig, as_of)
     after = remed.remed_summary_15d(opitemrece, drugitems, ovstdiag, doctor_operation, opdconfig, as_of)
     b = before.select(F.to_date("visit_date").alias("visit_date"), F.col(remed.COUNT_COLUMN).alias("before"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.dates import in_session_zone
 from wardline.operators.joins import without
 from wardline.plans.remed import diagnosis_sets, dispensing_item_totals, drug_baskets
 
@@ -13,18 +14,18 @@ ITEM_LINE_COLUMNS = ("hn", "vn", "vstdate", "icode", "qty", "unitprice", "last_m
 
 def orphan_item_lines(opitemrece: DataFrame, ovst: DataFrame) -> DataFrame:
     """Item lines whose visit number is not in the visit table (repeats each kept)."""
-    return without(opitemrece, ovst, "vn").select(*ITEM_LINE_COLUMNS)
+    return in_session_zone(without(opitemrece, ovst, "vn").select(*ITEM_LINE_COLUMNS))
 
 
 def item_lines_without_patient(opitemrece: DataFrame) -> DataFrame:
     """Item lines with a NULL patient number; empty text is not NULL."""
-    return opitemrece.where(F.col("hn").isNull()).select(*ITEM_LINE_COLUMNS)
+    return in_session_zone(opitemrece.where(F.col("hn").isNull()).select(*ITEM_LINE_COLUMNS))
 
 
 def duplicate_item_lines(opitemrece: DataFrame) -> DataFrame:
     """Item lines entered more than once, equal in every column (NULL equals NULL)."""
     groups = opitemrece.groupBy(*ITEM_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") >= 2)
+    return in_session_zone(groups.where(F.col("copies") >= 2))
 
 
 def null_basket_visits(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame:
@@ -53,5 +54,5 @@ def split_day_visits(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame:
 
 def orphan_procedures(doctor_operation: DataFrame, ovst: DataFrame) -> DataFrame:
     """Procedure rows whose visit number is not in the visit table."""
-    return without(doctor_operation, ovst, "vn").select(
-        "doctor_operation_id", "vn", "icd9", "doctor", "begin_datetime")
+    return in_session_zone(without(doctor_operation, ovst, "vn").select(
+        "doctor_operation_id", "vn", "icd9", "doctor", "begin_datetime"))

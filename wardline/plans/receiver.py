@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import bodies as B
+from wardline.functions.dates import in_session_zone
 from wardline.operators.joins import bounded_broadcast
 from wardline.operators.upsert import versioned_merge
 
@@ -146,7 +147,7 @@ def repeated_payload_bodies(payloads: DataFrame) -> DataFrame:
         F.min("payload_id").alias("first_payload_id"), F.max("payload_id").alias("last_payload_id"),
         F.count(F.lit(1)).alias("n_posts"), F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
-    return groups.where(F.col("n_posts") >= 2).drop("body")
+    return in_session_zone(groups.where(F.col("n_posts") >= 2).drop("body"))
 
 
 def payload_daily_intake(payloads: DataFrame, hospital: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.functions.dates import DateLike, shift, to_pydate
+from wardline.functions.dates import DateLike, shift, time_lit, to_pydate
 from wardline.plans import remed, visit_types
 from wardline.plans.delivery import DeliveryError, normalize
 from wardline.schemas import REMED_CONTRACT, STORED_REMED, STORED_VISIT_TYPE, VISIT_TYPE_CONTRACT, Contract
@@ -54,7 +54,7 @@ def refresh_touched_visit_types(spark: SparkSession, tables: dict[str, DataFrame
                                 changed_since, destination: str) -> None:
     """Recompute only the facility-days with visit rows written after ``changed_since``."""
     ovst = tables["ovst"]
-    late = ovst.where(F.col("last_update") > F.lit(changed_since))
+    late = ovst.where(F.col("last_update") > time_lit(changed_since))
     touched = visit_types.touched_facility_days(late, tables["opdconfig"], as_of)
     report = visit_types.visit_type_daily_counts(ovst, tables["ovstist"], tables["opdconfig"], as_of,
                                                  only=touched)

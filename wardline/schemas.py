@@ -2,13 +2,14 @@
 
 Codes are text everywhere: facility, patient, visit and drug codes keep their
 leading zeros.  Reading with a declared schema (never inference) keeps it so.
+Times are wall-clock times at the site, without a zone, whatever the session's zone is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, D, L, DB, TS = T.StringType(), T.DateType(), T.LongType(), T.DoubleType(), T.TimestampType()
+S, D, L, DB, TS = T.StringType(), T.DateType(), T.LongType(), T.DoubleType(), T.TimestampNTZType()
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:

@@ -11,6 +11,7 @@ this package on the cluster.
 
 from __future__ import annotations
 
+import http.client
 import sys
 import urllib.error
 import urllib.request
@@ -33,11 +34,13 @@ def urllib_transport(url: str, body: bytes, timeout: float) -> tuple[int, str]:
     request = urllib.request.Request(url, data=body, method="POST",
                                      headers={"Content-Type": "application/json"})
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
+        try:
+            response = urllib.request.urlopen(request, timeout=timeout)
+        except urllib.error.HTTPError as exc:
+            response = exc
+        with response:
             return response.status, response.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as exc:
-        return exc.code, exc.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, OSError) as exc:
+    except (OSError, http.client.HTTPException) as exc:  # a malformed answer must not fail the task and send again
         raise ConnectionError(str(getattr(exc, "reason", exc))) from exc
 
 
@@ -50,7 +53,7 @@ def _sender(url: str, timeout: float, transport: Transport) -> Callable[[Iterato
                     status, text = transport(url, body.encode("utf-8"), timeout)
                     out.append((int(batch_no), int(status), text, None))
                 except ConnectionError as exc:
-                    out.append((int(batch_no), None, None, f"Could not connect to API: {exc}"))
+                    out.append((int(batch_no), None, None, f"no usable answer from the receiver: {exc}"))
             yield pd.DataFrame(out, columns=["batch_no", "status_code", "response", "error"])
     return send
 
