@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 AS_OF = "2026-05-02"
+os.environ["WARDLINE_REPORT_DAY"] = AS_OF  # the extracts end around this day
 
 
 @pytest.fixture(scope="session")

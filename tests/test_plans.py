@@ -2,6 +2,7 @@ import pytest
 
 from tests.conftest import data_dir
 from wardline.jobs import receiver, reports
+from wardline.plans import remed
 
 
 def plan(df):
@@ -25,11 +26,22 @@ def test_date_filters_reach_the_scan(spark):
     folder = data_dir("sf0.001")
     vt = plan(reports.visit_type_daily_counts(spark, folder))
     assert "PushedFilters: [IsNotNull(vstdate), GreaterThanOrEqual(vstdate,2026-03-23)" in vt
-    rv = plan(reports.repeat_visits(spark, folder))
-    assert "GreaterThanOrEqual(vstdate,2026-01-08), LessThanOrEqual(vstdate,2026-05-02)" in rv
+    assert "GreaterThanOrEqual(vstdate,2026-01-08), LessThanOrEqual(vstdate,2026-05-02)" in bounded_baskets(spark)
 
 
-def test_scans_read_only_needed_columns(spark):
-    rv = plan(reports.remed_summary_15d(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<hn:string,vn:string,vstdate:date,icode:string,qty:bigint>" in rv
-    assert "unitprice" not in rv and "last_modified" not in rv
+def bounded_baskets(spark):
+    lines, drugs = reports._t(spark, data_dir("sf0.001"), "opitemrece", "drugitems")
+    return plan(remed.drug_baskets(lines, drugs, since="2026-01-08", until="2026-05-02"))
+
+
+def test_baskets_read_needed_columns_and_shuffle_once(spark):
+    text = bounded_baskets(spark)
+    assert "ReadSchema: struct<hn:string,vn:string,vstdate:date,icode:string,qty:bigint>" in text
+    assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_repeat_visits_start_from_kept_baskets(spark):
+    text = plan(reports.repeat_visits(spark, data_dir("sf0.001")))
+    assert "Scan ExistingRDD" in text and "opitemrece" not in text
+    diagnoses = text[:text.index("ovstdiag.parquet")]
+    assert "LeftSemi" in diagnoses  # only those of the kept visits are gathered

@@ -175,10 +175,9 @@ def test_documented_bodies(spark):
     stored = spark.createDataFrame([("10666", dt.date(2026, 4, 1), 10, 5, 2, None),
                                     ("10667", dt.date(2026, 3, 1), 1, 1, 1, None)], VISIT_TYPE_DAILY)
     keys_only = payloads.where("payload_id = 2")
-    final = {(r.hoscode, r.visit_date): tuple(r)[2:] for r in rc.receive(stored, keys_only, hospital).collect()}
+    final = {(r.hoscode, r.visit_date): tuple(r)[2:] for r in jobs.receive(spark, keys_only, hospital, stored).collect()}
     assert final[("10666", dt.date(2026, 4, 1))] == (0, 0, 0)
     assert final[("10667", dt.date(2026, 3, 1))] == (1, 1, 1)
-    twice = rc.receive(stored, keys_only.unionByName(keys_only.selectExpr("payload_id + 100 AS payload_id",
-                                                                             "received_at", "source_ip", "body")),
-                       hospital)
-    assert canon(twice.collect()) == canon(rc.receive(stored, keys_only, hospital).collect())
+    again = keys_only.selectExpr("payload_id + 100 AS payload_id", "received_at", "source_ip", "body")
+    twice = jobs.receive(spark, keys_only.unionByName(again), hospital, stored)
+    assert canon(twice.collect()) == canon(jobs.receive(spark, keys_only, hospital, stored).collect())

@@ -135,15 +135,12 @@ def test_pairs_against_sql(spark):
     assert canon(got) == canon(exp)
 
 
-def test_scan_bound_changes_nothing(spark):
+def test_bounded_scan_finds_the_priors_of_the_whole_history(spark):
     folder = data_dir("sf0.01")
-    t = {n: reports._t(spark, folder, n)[0] for n in ("opitemrece", "drugitems", "ovstdiag", "doctor_operation")}
-    bounded = remed.eligible_current_visits(t["opitemrece"], t["drugitems"], t["ovstdiag"], t["doctor_operation"],
-                                            AS_OF)
-    # the same check with history reaching back far enough to include every line
-    wide = remed.assess_current_visits(t["opitemrece"], t["drugitems"], t["ovstdiag"], t["doctor_operation"],
-                                       AS_OF, max_gap=100, first_day=dt.date(2026, 4, 18))
-    assert bounded.count() == wide.count()
+    bounded = reports.eligible_current_visits(spark, folder).select("hn", "vn", "visit_date", "prev_vn", "prev_date")
+    whole = reports.prior_visit_in_band(spark, folder).select("hn", "vn", "visit_date", "prev_vn", "prev_date")
+    current = bounded.select("hn", "vn", "visit_date")
+    assert canon(bounded.collect()) == canon(current.join(whole, ["hn", "vn", "visit_date"], "left").collect())
 
 
 def test_backfill_matches_daily_runs(spark):

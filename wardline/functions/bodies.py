@@ -30,6 +30,23 @@ def parse_body(body: str | Column) -> Column:
     return F.try_parse_json(_c(body))
 
 
+def _before_digest(text: str | Column) -> Column:
+    """The text and its hash as the elements of one JSON array.
+
+    The parser stops after the first complete value.  Wrapped like this, the text is one
+    JSON value exactly when the array has two elements and ends in that hash.
+    """
+    wrapped = F.concat(F.lit("["), _c(text), F.lit(',"'), F.sha2(_c(text), 256), F.lit('"]'))
+    return F.try_variant_get(parse_body(wrapped), "$", "array<variant>")
+
+
+def is_one_value(text: str | Column) -> Column:
+    """Whether a text is exactly one JSON value; false for NULL."""
+    pair = _before_digest(text)
+    ends_well = F.try_variant_get(F.get(pair, 1), "$", "string") == F.sha2(_c(text), 256)
+    return F.coalesce((F.size(pair) == 2) & ends_well, F.lit(False))
+
+
 def kind(v: str | Column) -> Column:
     """The JSON kind of a variant: ``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``VOID`` ..."""
     return F.schema_of_variant(_c(v))
@@ -39,13 +56,7 @@ def records_of(df: DataFrame, body: str, out: str = "_recs") -> DataFrame:
     """Adds ``out``: the body's records, or NULL unless it is one object or a
     non-empty array of objects.  Other columns are kept."""
     keep = [c for c in df.columns if c != body]
-    # The parser stops after the first complete value.  Wrapped in an array before the
-    # body's own hash, the body is one JSON value exactly when the array has two
-    # elements and ends in that hash.
-    digest = F.sha2(F.col(body), 256)
-    wrapped = F.concat(F.lit("["), F.col(body), F.lit(',"'), digest, F.lit('"]'))
-    pairs = df.select(*keep, F.try_variant_get(parse_body(wrapped), "$", "array<variant>").alias("_pair"),
-                      digest.alias("_digest"))
+    pairs = df.select(*keep, _before_digest(body).alias("_pair"), F.sha2(F.col(body), 256).alias("_digest"))
     one = (F.size("_pair") == 2) & (F.try_variant_get(F.get("_pair", 1), "$", "string") == F.col("_digest"))
     parsed = pairs.select(*keep, F.when(one, F.get("_pair", 0)).alias("_v"))
     kinded = parsed.select(*keep, "_v", kind("_v").alias("_vk"))

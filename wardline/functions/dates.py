@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,12 @@ DateLike = str | dt.date | dt.datetime
 
 
 def to_pydate(value: DateLike | None, time_zone: str = SITE_TIME_ZONE) -> dt.date:
-    """A Python date from text, a date or a datetime; ``None`` means today at the site."""
+    """A Python date from text, a date or a datetime; ``None`` means the report day.
+
+    That is the day in the environment variable ``WARDLINE_REPORT_DAY``, or else today at the site.
+    """
+    if value is None and os.environ.get("WARDLINE_REPORT_DAY"):
+        return dt.date.fromisoformat(os.environ["WARDLINE_REPORT_DAY"])
     if value is None:
         return dt.datetime.now(ZoneInfo(time_zone)).date()
     if isinstance(value, dt.datetime):
@@ -25,6 +31,11 @@ def to_pydate(value: DateLike | None, time_zone: str = SITE_TIME_ZONE) -> dt.dat
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def morning_run(as_of: DateLike | None) -> str:
+    """When the first of a report day's two scheduled runs starts, which later rows missed."""
+    return f"{to_pydate(as_of)} 07:30:00"
+
+
 def time_lit(value: str | dt.datetime) -> Column:
     """A wall-clock time, from ISO text or a datetime, as a literal without a zone."""
     return F.lit(str(value)).cast("timestamp_ntz")

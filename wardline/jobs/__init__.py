@@ -1,12 +1,9 @@
 """Runnable jobs: each reads the site's tables from a folder and returns a DataFrame.
 
-Every job takes ``(spark, tables_dir)`` plus keyword parameters.  Their
-defaults are the report day and ranges of the extracts these jobs were
-validated on; scheduled runs pass ``as_of`` (see ``wardline.functions.dates``
-for today's date at the site).
+Every job takes ``(spark, tables_dir)`` plus keyword parameters.  Jobs without an
+``as_of`` report on today at the site, or on the day that the environment variable
+``WARDLINE_REPORT_DAY`` names, for example to run a missed day again.
 """
 
-# Report day of the validated extracts.
-AS_OF = "2026-05-02"
-# Cut-off between the previous scheduled run and late-written rows.
-PREVIOUS_RUN = "2026-05-02 07:30:00"
+# No fixed report day: see ``wardline.functions.dates.to_pydate``.
+AS_OF = None

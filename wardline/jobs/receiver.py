@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardline.jobs import AS_OF
+from wardline.jobs.delivery import visit_type_payload_batches
+from wardline.operators.latest import latest_per_key
 from wardline.plans import receiver as rc
-from wardline.plans.refresh import read_destination
+from wardline.plans.refresh import read_destination, seed_destination
 from wardline.schemas import STORED_VISIT_TYPE
-from wardline.sinks.tables import write_table
+from wardline.sinks.tables import read_keyed, write_upsert
 from wardline.sources.tables import load_tables
-from wardline.workspace import new_folder
+from wardline.workspace import new_folder, settled
 
 
 def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,10 +68,27 @@ def payload_receiver_ingest(spark: SparkSession, tables_dir: str, destination: s
     Returns the merged destination table read back from where it was written.
     """
     t = load_tables(spark, tables_dir, ["payloads", "visit_type_daily", "hospital"])
+    return receive(spark, t["payloads"], t["hospital"], t["visit_type_daily"], destination, acknowledgements)
+
+
+def receive(spark: SparkSession, payloads: DataFrame, hospital: DataFrame, stored: DataFrame,
+            destination: str | None = None, acknowledgements: str | None = None) -> DataFrame:
+    """Answer ``payloads`` and merge their usable records into ``destination``, which starts as ``stored``."""
     run = new_folder(spark, "receiver")
     destination = destination or f"{run}/visit_type_daily"
-    acknowledgements = acknowledgements or f"{run}/acknowledgements"
-    rc.payload_acknowledgements(t["payloads"], t["hospital"]).write.mode("overwrite").parquet(acknowledgements)
-    final = rc.receive(t["visit_type_daily"], t["payloads"], t["hospital"])
-    write_table(final, destination, "visit_date")
+    if read_keyed(spark, destination, STORED_VISIT_TYPE) is None:
+        seed_destination(spark, stored, destination, STORED_VISIT_TYPE)
+    rows = settled(rc.judged(payloads, hospital))
+    rc.answers_of(rows).write.mode("overwrite").parquet(acknowledgements or f"{run}/acknowledgements")
+    latest = latest_per_key(rc.applied_of(rows), list(rc.KEYS), ["payload_id", "position"])
+    write_upsert(spark, latest, destination, list(rc.KEYS), STORED_VISIT_TYPE)
     return read_destination(spark, destination, STORED_VISIT_TYPE)
+
+
+def visit_type_end_to_end(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
+    """The visit-type report encoded as request bodies and received again, without a network between."""
+    bodies = visit_type_payload_batches(spark, tables_dir, as_of)
+    posted = bodies.select(F.col("batch_no").cast("long").alias("payload_id"),
+                           F.localtimestamp().alias("received_at"), "body")
+    t = load_tables(spark, tables_dir, ["visit_type_daily", "hospital"])
+    return receive(spark, posted, t["hospital"], t["visit_type_daily"])

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import time_lit
-from wardline.jobs import AS_OF, PREVIOUS_RUN
+from wardline.functions.dates import morning_run, time_lit
+from wardline.jobs import AS_OF
 from wardline.plans import refresh as rf
 from wardline.schemas import STORED_REMED, STORED_VISIT_TYPE
 from wardline.sources.tables import load_tables
@@ -25,7 +25,7 @@ def _seeded(spark: SparkSession, tables: dict[str, DataFrame], destination: str
     return path
 
 
-def visit_type_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+def visit_type_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF,
                        destination: str | None = None) -> DataFrame:
     """Upsert the visit-type report into the stored table; returns the table."""
     t = load_tables(spark, tables_dir, VISIT_TABLES)
@@ -34,7 +34,7 @@ def visit_type_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
     return rf.read_destination(spark, path, STORED_VISIT_TYPE)
 
 
-def visit_type_replay(spark: SparkSession, tables_dir: str, first: str = "2026-04-25", last: str = AS_OF,
+def visit_type_replay(spark: SparkSession, tables_dir: str, first: str = "2026-04-25", last: str | None = AS_OF,
                       destination: str | None = None) -> DataFrame:
     """One visit-type refresh per day from ``first`` to ``last``, in order."""
     t = load_tables(spark, tables_dir, VISIT_TABLES)
@@ -43,8 +43,8 @@ def visit_type_replay(spark: SparkSession, tables_dir: str, first: str = "2026-0
     return rf.read_destination(spark, path, STORED_VISIT_TYPE)
 
 
-def visit_type_incremental_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
-                                   cutoff: str = PREVIOUS_RUN, destination: str | None = None) -> DataFrame:
+def visit_type_incremental_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF,
+                                   cutoff: str | None = None, destination: str | None = None) -> DataFrame:
     """Bring a table refreshed at ``cutoff`` up to date by recomputing only touched facility-days.
 
     Without a ``destination`` the starting table is built here: the stored
@@ -53,13 +53,13 @@ def visit_type_incremental_refresh(spark: SparkSession, tables_dir: str, as_of:
     t = load_tables(spark, tables_dir, VISIT_TABLES)
     if destination is None:
         destination = _seeded(spark, t, None)
-        early = dict(t, ovst=t["ovst"].where(F.col("last_update") <= time_lit(cutoff)))
+        early = dict(t, ovst=t["ovst"].where(F.col("last_update") <= time_lit(cutoff or morning_run(as_of))))
         rf.refresh_visit_types(spark, early, as_of, destination)
-    rf.refresh_touched_visit_types(spark, t, as_of, cutoff, destination)
+    rf.refresh_touched_visit_types(spark, t, as_of, cutoff or morning_run(as_of), destination)
     return rf.read_destination(spark, destination, STORED_VISIT_TYPE)
 
 
-def remed_summary_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+def remed_summary_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF,
                           destination: str | None = None) -> DataFrame:
     """Upsert the 15-day summary into a destination keyed by facility and day."""
     t = load_tables(spark, tables_dir, REMED_TABLES)
@@ -68,7 +68,7 @@ def remed_summary_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_
     return rf.read_destination(spark, path, STORED_REMED)
 
 
-def remed_summary_replay(spark: SparkSession, tables_dir: str, first: str = "2026-04-01", last: str = AS_OF,
+def remed_summary_replay(spark: SparkSession, tables_dir: str, first: str = "2026-04-01", last: str | None = AS_OF,
                          destination: str | None = None) -> DataFrame:
     """One re-medication refresh per day from ``first`` to ``last`` into one destination.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import time_lit
-from wardline.jobs import AS_OF, PREVIOUS_RUN
+from wardline.functions.dates import morning_run, time_lit, to_pydate
+from wardline.jobs import AS_OF
 from wardline.plans import quality, remed, visit_types
 from wardline.sources.tables import load_tables
 
@@ -18,7 +18,7 @@ def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 
 # --- visit types -----------------------------------------------------------
 
-def visit_type_daily_counts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+def visit_type_daily_counts(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF,
                             start: str = visit_types.REPORT_START) -> DataFrame:
     """Visits by appointment, referral and telemedicine per facility and day."""
     ovst, ovstist, opdconfig = _t(spark, tables_dir, "ovst", "ovstist", "opdconfig")
@@ -31,7 +31,7 @@ def visit_export_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_types.visit_export_codes(ovst, ovstist, opdconfig)
 
 
-def visit_type_all_codes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def visit_type_all_codes(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Visits per facility, day and every export code."""
     ovst, ovstist, opdconfig = _t(spark, tables_dir, "ovst", "ovstist", "opdconfig")
     return visit_types.visit_type_all_codes(ovst, ovstist, opdconfig, as_of)
@@ -43,44 +43,44 @@ def unknown_arrival_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_types.unknown_arrival_types(ovst, ovstist)
 
 
-def undated_and_future_visits(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def undated_and_future_visits(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Visits dropped for having no date or a date after the report day."""
     (ovst,) = _t(spark, tables_dir, "ovst")
     return visit_types.undated_and_future_visits(ovst, as_of)
 
 
-def unregistered_report_facilities(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def unregistered_report_facilities(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Report rows whose facility the receiver's register lacks."""
     (hospital,) = _t(spark, tables_dir, "hospital")
     report = visit_type_daily_counts(spark, tables_dir, as_of)
     return visit_types.unregistered_report_facilities(report, hospital)
 
 
-def stale_destination_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def stale_destination_rows(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Stored facility-days in range that the current report no longer produces."""
     (stored,) = _t(spark, tables_dir, "visit_type_daily")
     report = visit_type_daily_counts(spark, tables_dir, as_of)
     return visit_types.stale_destination_rows(report, stored, as_of)
 
 
-def visit_type_changed_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def visit_type_changed_rows(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Report rows an upsert would add or change in the stored table."""
     (stored,) = _t(spark, tables_dir, "visit_type_daily")
     report = visit_type_daily_counts(spark, tables_dir, as_of)
     return visit_types.visit_type_changed_rows(report, stored)
 
 
-def visit_type_late_corrections(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
-                                cutoff: str = PREVIOUS_RUN) -> DataFrame:
+def visit_type_late_corrections(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF,
+                                cutoff: str | None = None) -> DataFrame:
     """Facility-days that change once visits written after ``cutoff`` are included."""
     ovst, ovstist, opdconfig = _t(spark, tables_dir, "ovst", "ovstist", "opdconfig")
-    early = ovst.where(F.col("last_update") <= time_lit(cutoff))
+    early = ovst.where(F.col("last_update") <= time_lit(cutoff or morning_run(as_of)))
     before = visit_types.visit_type_daily_counts(early, ovstist, opdconfig, as_of)
     after = visit_types.visit_type_daily_counts(ovst, ovstist, opdconfig, as_of)
     return visit_types.late_corrections(before, after)
 
 
-def daily_visits_zero_filled(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def daily_visits_zero_filled(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Visits and patients per day of the report range, zero on empty days."""
     (ovst,) = _t(spark, tables_dir, "ovst")
     return visit_types.daily_visits_zero_filled(spark, ovst, as_of)
@@ -124,49 +124,65 @@ def cohort_code_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remed.cohort_code_near_misses(ovstdiag)
 
 
-def eligible_current_visits(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def eligible_current_visits(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Eligible current visits of the window, their prior and the outcome."""
     tabs = _t(spark, tables_dir, "opitemrece", "drugitems", "ovstdiag", "doctor_operation")
     return remed.eligible_current_visits(*tabs, as_of)
 
 
-def repeat_visits(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def repeat_visits(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Visits repeating the diagnoses and drugs of the patient's prior visit."""
     tabs = _t(spark, tables_dir, "opitemrece", "drugitems", "ovstdiag", "doctor_operation")
     return remed.repeat_visits(*tabs, as_of)
 
 
-def remed_summary_15d(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def remed_summary_15d(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Patients with a repeat visit per day of the 15-day window, newest first."""
     tabs = _t(spark, tables_dir, "opitemrece", "drugitems", "ovstdiag", "doctor_operation", "opdconfig")
     return remed.remed_summary_15d(*tabs, as_of)
 
 
-def remed_funnel_daily(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def remed_funnel_daily(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Per day of the window: eligible, with prior, repeats and patients."""
     tabs = _t(spark, tables_dir, "opitemrece", "drugitems", "ovstdiag", "doctor_operation")
     return remed.remed_funnel_daily(*tabs, as_of)
 
 
 def remed_daily_backfill(spark: SparkSession, tables_dir: str, from_day: str = "2026-01-01",
-                         to_day: str = AS_OF) -> DataFrame:
+                         to_day: str | None = AS_OF) -> DataFrame:
     """Re-medication count of every day of a long range, as each day's run gave it."""
     tabs = _t(spark, tables_dir, "opitemrece", "drugitems", "ovstdiag", "doctor_operation", "opdconfig")
     return remed.remed_daily_backfill(*tabs, from_day, to_day)
 
 
-def remed_summary_by_facility(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def remed_summary_by_facility(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
     """Repeating patients per recording facility and day."""
     ovst, opdconfig = _t(spark, tables_dir, "ovst", "opdconfig")
     return remed.remed_summary_by_facility(repeat_visits(spark, tables_dir, as_of), ovst, opdconfig)
 
 
-def remed_late_corrections(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
-                           cutoff: str = PREVIOUS_RUN) -> DataFrame:
+def remed_summary_by_facility_15d(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Repeating patients per facility and day, every day of the window present."""
+    return remed.remed_summary_by_facility_15d(remed_summary_by_facility(spark, tables_dir, as_of), as_of)
+
+
+def remed_telemedicine_uptake(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Per facility, how many repeat visits were already held by telemedicine."""
+    return remed.remed_telemedicine_uptake(repeat_visits(spark, tables_dir, as_of), visit_export_codes(spark, tables_dir))
+
+
+def remed_visit_differences(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
+    """What keeps eligible visits from repeating their prior visit."""
+    tabs = _t(spark, tables_dir, "opitemrece", "drugitems", "ovstdiag", "doctor_operation")
+    return remed.remed_visit_differences(remed.assess_current_visits(*tabs, as_of))
+
+
+def remed_late_corrections(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF,
+                           cutoff: str | None = None) -> DataFrame:
     """How each day's count changes once item lines written after ``cutoff`` are included."""
     opitemrece, drugitems, ovstdiag, doctor_operation, opdconfig = _t(
         spark, tables_dir, "opitemrece", "drugitems", "ovstdiag", "doctor_operation", "opdconfig")
-    early = opitemrece.where(F.col("last_modified") <= time_lit(cutoff))
+    early = opitemrece.where(F.col("last_modified") <= time_lit(cutoff or morning_run(as_of)))
     before = remed.remed_summary_15d(early, drugitems, ovstdiag, doctor_operation, opdconfig, as_of)
     after = remed.remed_summary_15d(opitemrece, drugitems, ovstdiag, doctor_operation, opdconfig, as_of)
     b = before.select(F.to_date("visit_date").alias("visit_date"), F.col(remed.COUNT_COLUMN).alias("before"))
@@ -257,8 +273,8 @@ DISPENSING_STATEMENTS = (
 
 
 def custom_sql_report(spark: SparkSession, tables_dir: str, statements=DISPENSING_STATEMENTS,
-                      as_of: str = AS_OF, start: str = visit_types.REPORT_START) -> DataFrame:
+                      as_of: str | None = AS_OF, start: str = visit_types.REPORT_START) -> DataFrame:
     """Run user SQL statements over the source tables; the last result set is the report."""
     from wardline.sources.sql import run_sql
     names = ["ovst", "opitemrece", "ovstdiag", "doctor_operation", "drugitems", "ovstist", "opdconfig"]
-    return run_sql(spark, load_tables(spark, tables_dir, names), statements, {"as_of": as_of, "start": start})
+    return run_sql(spark, load_tables(spark, tables_dir, names), statements, {"as_of": str(to_pydate(as_of)), "start": start})

@@ -1,9 +1,8 @@
 """Joins against registers and event tables.
 
 Small registers (drug list, arrival types, facility register, site settings)
-are broadcast, but only after a bounded count proves they are small; a
-register that has grown past the bound is left to the planner, which then
-picks a shuffle join.
+carry no hint: the planner broadcasts them while their size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles them beyond it.
 """
 
 from __future__ import annotations
@@ -13,40 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest register, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      bound_by: DataFrame | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    ``bound_by`` is a frame with at least as many rows as ``df`` (the raw
-    register ``df`` was filtered, deduplicated or aggregated from); counting
-    it needs no shuffle.  The check reads at most ``max_rows + 1`` rows, so it
-    stays cheap on a large table; beyond the bound the frame is returned
-    unmarked and the planner picks a shuffle join.
-    """
-    probe = df if bound_by is None else bound_by
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str],
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left equi-join to a lookup table; unmatched rows stay with NULLs."""
-    return df.join(bounded_broadcast(dim, max_rows), on, "left")
+    return df.join(dim, on, "left")
 
 
-def keep_registered(df: DataFrame, register: DataFrame, on: str,
-                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def keep_registered(df: DataFrame, register: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` value appears in ``register`` (exact match).
 
     A semi join: a register listing a code twice does not duplicate rows.
     """
-    keys = register.select(on).where(F.col(on).isNotNull()).distinct()
-    return df.join(bounded_broadcast(keys, max_rows, bound_by=register.select(on)), on, "left_semi")
+    return df.join(register.select(on), on, "left_semi")
 
 
 def without(df: DataFrame, events: DataFrame, on: str) -> DataFrame:

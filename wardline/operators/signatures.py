@@ -19,16 +19,19 @@ VISIT_KEYS = ("hn", "vn", "vstdate")
 
 
 def item_totals(lines: DataFrame, register: DataFrame, keys: Sequence[str] = VISIT_KEYS,
-                item: str = "icode", qty: str = "qty") -> DataFrame:
+                item: str = "icode", qty: str = "qty", together: bool = False) -> DataFrame:
     """Total quantity per visit and registered item.
 
     Lines need a patient and an item listed in ``register``.  ``total_qty`` is
     the sum of the non-NULL quantities (NULL when every line's is NULL, 0 kept);
     ``n_lines`` counts the lines, repeated identical rows each counting.
     Partial aggregation collapses repeated lines before the shuffle, so a hot
-    item or visit does not land whole on one task.
+    item or visit does not land whole on one task.  With ``together`` a visit's
+    lines move to one task first, and ``basket_signature`` needs no further shuffle.
     """
     taken = keep_registered(lines.where(F.col(keys[0]).isNotNull()), register, item)
+    if together:
+        taken = taken.repartition(*keys)
     return taken.groupBy(*keys, item).agg(
         F.sum(qty).alias("total_qty"), F.count(F.lit(1)).alias("n_lines")
     )

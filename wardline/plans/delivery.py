@@ -10,17 +10,18 @@ is recorded and the run succeeds).  An unreachable receiver fails both.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.bodies import is_one_value
 from wardline.functions.counts import as_count, as_key_text, missing_key
 from wardline.functions.jsontext import array_text, json_number, json_string, object_text
 from wardline.operators.latest import ordinal
 from wardline.schemas import Contract
 from wardline.sinks.http import DEFAULT_TIMEOUT, Transport, post_bodies
+from wardline.workspace import settled
 
 
 class DeliveryError(RuntimeError):
@@ -39,15 +40,16 @@ def normalize(df: DataFrame, contract: Contract) -> DataFrame:
                      *[as_count(df, c) for c in contract.counts], bad.alias("_bad"))
 
 
-def invalid_rows(df: DataFrame, contract: Contract) -> DataFrame:
-    """Rows that would fail delivery for lack of a key."""
-    return normalize(df, contract).where(F.col("_bad"))
+def prepared(df: DataFrame, contract: Contract) -> DataFrame:
+    """The shaped records, computed once, so that exactly the rows checked here are sent.
 
-
-def require_keys(df: DataFrame, contract: Contract) -> None:
-    """Raise ``DeliveryError`` when any row lacks a key (an action of its own)."""
-    if not invalid_rows(df, contract).isEmpty():
-        raise DeliveryError(f"{contract.name}: a record is missing " + " or ".join(contract.keys))
+    Raises ``DeliveryError`` when any record lacks a key.
+    """
+    shaped = settled(normalize(df, contract))
+    bad = shaped.where("_bad").count()
+    if bad:
+        raise DeliveryError(f"{contract.name}: {bad} record(s) missing " + " or ".join(contract.keys))
+    return shaped.drop("_bad")
 
 
 def record_text(contract: Contract, style: str) -> Column:
@@ -92,9 +94,7 @@ def batched_bodies(records: DataFrame, contract: Contract, batch_size: int,
 
 def dry_run(df: DataFrame, contract: Contract, pretty: bool = False, descending: bool = False) -> DataFrame:
     """The payload exactly as it would be sent, after validating keys; sends nothing."""
-    require_keys(df, contract)
-    records = normalize(df, contract).drop("_bad")
-    return single_body(records, contract, "pretty" if pretty else "compact", descending)
+    return single_body(prepared(df, contract), contract, "pretty" if pretty else "compact", descending)
 
 
 @dataclass
@@ -107,23 +107,12 @@ class SyncResult:
     records_prepared: int
 
 
-def _is_json(text: str | None) -> bool:
-    try:
-        json.loads(text or "")
-        return True
-    except ValueError:
-        return False
-
-
 def check_receipts(receipts: DataFrame, strict: bool, name: str) -> None:
-    """Apply the delivery policy to materialised receipts (a handful of rows, one per body)."""
-    for r in receipts.collect():
-        if r["error"] is not None:
-            raise DeliveryError(f"{name}: {r['error']}")
-        if strict and r["status_code"] >= 400:
-            raise DeliveryError(f"{name}: receiver answered {r['status_code']}: {r['response']}")
-        if strict and not _is_json(r["response"]):
-            raise DeliveryError(f"{name}: receiver answered {r['status_code']} with a non-JSON body")
+    """Raise ``DeliveryError`` for the first body whose delivery failed under the policy."""
+    failed = receipt_outcomes(receipts, strict).where(~F.col("succeeded")).orderBy("batch_no").first()
+    if failed:
+        raise DeliveryError(f"{name}: body {failed['batch_no']} failed: " + (
+            failed["error"] or f"status {failed['status_code']}, answer {failed['response']!r}"))
 
 
 def sync(df: DataFrame, contract: Contract, url: str | None, *, strict: bool = True,
@@ -131,23 +120,14 @@ def sync(df: DataFrame, contract: Contract, url: str | None, *, strict: bool = T
          batch_size: int | None = None, dry_run_only: bool = False) -> SyncResult:
     """Shape, validate and deliver a report; see the module description for the policy.
 
-    The shaped records are checkpointed once; the count and key check are
-    observed on that same pass.  Nothing is sent when a key is missing, when
-    there are no records, or in a dry run.  Bodies go out in one request
-    (``batch_size=None``, as the scheduled jobs do) or in bounded batches.
+    Nothing is sent when a key is missing, when there are no records, or in a
+    dry run.  Bodies hold at most ``batch_size`` records each, or all of them
+    when it is None, which suits short reports only: one task builds that text.
     """
-    obs = Observation(f"{contract.name}_sync")
-    shaped = normalize(df, contract).observe(obs, F.count(F.lit(1)).alias("rows"),
-                                             F.count_if(F.col("_bad")).alias("bad"))
-    shaped = shaped.checkpoint(eager=True)
-    counts = obs.get
-    rows, bad = int(counts["rows"]), int(counts["bad"])
-    records = shaped.drop("_bad")
-    empty = records.limit(0)
-    if bad:
-        raise DeliveryError(f"{contract.name}: {bad} record(s) missing " + " or ".join(contract.keys))
+    records = prepared(df, contract)
+    rows = records.count()
     if dry_run_only or rows == 0:
-        return SyncResult(records if dry_run_only else empty, None, rows, rows)
+        return SyncResult(records, None, rows, rows)
     if url is None:
         raise DeliveryError(f"{contract.name}: no receiver address")
     if batch_size is None:
@@ -155,7 +135,7 @@ def sync(df: DataFrame, contract: Contract, url: str | None, *, strict: bool = T
             F.lit(1).alias("batch_no"), F.col("payload").alias("body"))
     else:
         bodies = batched_bodies(records, contract, batch_size).select("batch_no", "body")
-    receipts = post_bodies(bodies, url, timeout, transport).checkpoint(eager=True)
+    receipts = settled(post_bodies(settled(bodies), url, timeout, transport))
     check_receipts(receipts, strict, contract.name)
     return SyncResult(records, receipts, rows, rows)
 
@@ -163,12 +143,11 @@ def sync(df: DataFrame, contract: Contract, url: str | None, *, strict: bool = T
 def receipt_outcomes(receipts: DataFrame, strict: bool) -> DataFrame:
     """Each receipt with ``succeeded`` under the given policy and the answer decoded.
 
-    Strict: success needs a status below 400 and a JSON answer.  Lenient:
+    Strict: success needs a status below 400 and an answer of exactly one JSON value.  Lenient:
     any answer counts; only an unreachable receiver fails.
     """
-    parsed = F.try_parse_json("response")
     answered = F.col("error").isNull()
-    ok = answered & (F.col("status_code") < 400) & parsed.isNotNull() if strict else answered
+    ok = answered & (F.col("status_code") < 400) & is_one_value("response") if strict else answered
     return receipts.select("batch_no", "status_code", "response", "error",
                            F.lit("strict" if strict else "lenient").alias("policy"),
                            F.coalesce(ok, F.lit(False)).alias("succeeded"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import in_session_zone
 from wardline.operators.joins import without
-from wardline.plans.remed import diagnosis_sets, dispensing_item_totals, drug_baskets
+from wardline.plans.remed import dispensing_item_totals, dispensing_visits
 
 ITEM_LINE_COLUMNS = ("hn", "vn", "vstdate", "icode", "qty", "unitprice", "last_modified")
 
@@ -39,13 +39,13 @@ def null_basket_visits(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame
 
 def visits_without_diagnosis(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag: DataFrame) -> DataFrame:
     """Dispensing visits whose visit number has no non-NULL diagnosis code."""
-    visits = drug_baskets(opitemrece, drugitems).select("hn", "vn", "vstdate")
-    return without(visits, diagnosis_sets(ovstdiag), "vn").select("hn", "vn", "vstdate")
+    visits = dispensing_visits(opitemrece, drugitems)
+    return without(visits, ovstdiag.where(F.col("icd10").isNotNull()), "vn").select("hn", "vn", "vstdate")
 
 
 def split_day_visits(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame:
     """Visit numbers whose registered drug lines fall on two or more days."""
-    visits = drug_baskets(opitemrece, drugitems).select("hn", "vn", "vstdate")
+    visits = dispensing_visits(opitemrece, drugitems)
     spans = visits.groupBy("hn", "vn").agg(
         F.count(F.lit(1)).alias("days"), F.min("vstdate").alias("first_day"),
         F.max("vstdate").alias("last_day"))

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions import bodies as B
 from wardline.functions.dates import in_session_zone
-from wardline.operators.joins import bounded_broadcast
-from wardline.operators.upsert import versioned_merge
 
 KEYS = ("hoscode", "visit_date")
 COUNTS = ("visit_type_2", "visit_type_3", "visit_type_5")
@@ -53,25 +51,28 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
     return decode(payloads).select("payload_id", "valid", "reason", "n_records")
 
 
-def _described(payloads: DataFrame, accepted_only: bool) -> DataFrame:
-    d = decode(payloads)
-    # Exploding NULL gives no rows; a filter here would be pushed below the
-    # decoding projections and parse every body again inside the predicate.
-    recs = F.when(F.col("valid"), F.col("_recs")) if accepted_only else F.col("_recs")
-    rows = d.select("payload_id", "received_at", F.posexplode(recs).alias("position", "_rec")) \
-        .withColumn("position", F.col("position").cast("int"))
-    return B.described(rows, RECORD_FIELDS)
+def _described(rows: DataFrame) -> DataFrame:
+    return B.described(rows.withColumn("position", F.col("position").cast("int")), RECORD_FIELDS)
 
 
 def payload_records(payloads: DataFrame) -> DataFrame:
     """One row per record of every decodable body, field values as sent (text)."""
-    r = _described(payloads, accepted_only=False)
+    r = _described(decode(payloads).select("payload_id", F.posexplode("_recs").alias("position", "_rec")))
     return r.select("payload_id", "position", B.text("_h").alias("hoscode"), B.text("_d").alias("visit_date"),
                     *[B.text(COUNT_ALIAS[c]).alias(SHORT[c]) for c in COUNTS])
 
 
-def _checked(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
-    r = _described(payloads, accepted_only=True)
+def judged(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Every record of the accepted bodies with its checks, and one row without ``position`` per rejected body.
+
+    Answers, applied records and daily figures all derive from these rows, so
+    a body is decoded once.
+    """
+    # A filter on accepted bodies would be pushed below the decoding
+    # projections and parse every body again inside the predicate.
+    r = _described(decode(payloads).select(
+        "payload_id", "received_at", "valid", "reason", "n_records",
+        F.posexplode_outer(F.when(F.col("valid"), F.col("_recs"))).alias("position", "_rec")))
     code_ok = F.coalesce(F.col("_h_s").rlike(FIVE_DIGITS), F.lit(False))
     parsed_day = F.try_to_date("_d_s", "yyyy-MM-dd")
     date_ok = F.coalesce(F.col("_d_s").rlike(ISO_DAY) & parsed_day.isNotNull(), F.lit(False))
@@ -80,11 +81,12 @@ def _checked(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
     for c in COUNTS:
         counts_ok = counts_ok & F.coalesce(F.col(f"_absent_{SHORT[c]}") | (F.col(f"_cut_{c}") >= 0),
                                            F.lit(False))
-    with_cut = r.select("payload_id", "position", "received_at", "_h_k", "_h_s", "_d_s",
+    body = ["payload_id", "received_at", "valid", "reason", "n_records"]
+    with_cut = r.select(*body, "position", "_h_k", "_h_s", "_d_s",
                         *[B.is_absent_or_null(COUNT_ALIAS[c]).alias(f"_absent_{SHORT[c]}") for c in COUNTS],
                         *[cut[c].alias(f"_cut_{c}") for c in COUNTS])
     rows = with_cut.select(
-        "payload_id", "position", "received_at",
+        *body, "position",
         F.when(code_ok, F.col("_h_s")).alias("_code"), F.col("_h_s").alias("hoscode"),
         F.when(date_ok, parsed_day).alias("visit_date"),
         code_ok.alias("code_ok"), date_ok.alias("date_ok"), counts_ok.alias("counts_ok"),
@@ -94,7 +96,7 @@ def _checked(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
     )
     register = hospital.select(F.col("hospcode").alias("_code")).where(F.col("_code").isNotNull()) \
         .distinct().withColumn("_registered", F.lit(True))
-    j = rows.join(bounded_broadcast(register, bound_by=hospital.select("hospcode")), "_code", "left")
+    j = rows.join(register, "_code", "left")
     registered = F.col("code_ok") & F.col("_registered").isNotNull()
     return j.withColumn("registered", registered) \
         .withColumn("ok", F.col("registered") & F.col("date_ok") & F.col("counts_ok"))
@@ -102,7 +104,7 @@ def _checked(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
 
 def payload_record_checks(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
     """Per record of an accepted body: code, register, date and count checks."""
-    return _checked(payloads, hospital).select(
+    return judged(payloads, hospital).where(F.col("position").isNotNull()).select(
         "payload_id", "position", "code_ok", "registered", "date_ok", "counts_ok", "ok")
 
 
@@ -112,7 +114,12 @@ def applied_records(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
     Counts absent or NULL become 0, numbers are cut toward zero.  Keeps the
     ``_absent_v*`` flags for callers that report resets.
     """
-    return _checked(payloads, hospital).where(F.col("ok")).select(
+    return applied_of(judged(payloads, hospital))
+
+
+def applied_of(rows: DataFrame) -> DataFrame:
+    """The records that the receiver applies among ``judged`` rows."""
+    return rows.where(F.col("ok")).select(
         "payload_id", "position", "received_at", "hoscode", "visit_date", *COUNTS,
         *[f"_absent_{SHORT[c]}" for c in COUNTS])
 
@@ -124,20 +131,23 @@ def payload_records_normalized(payloads: DataFrame, hospital: DataFrame) -> Data
 
 def payload_acknowledgements(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
     """The receiver's answer to every body: code, status, message and counts."""
-    val = payload_validation(payloads)
-    keys = applied_records(payloads, hospital).select("payload_id", *KEYS).distinct()
-    affected = keys.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_affected"))
-    j = val.join(affected, "payload_id", "left")
+    return answers_of(judged(payloads, hospital))
+
+
+def answers_of(rows: DataFrame) -> DataFrame:
+    """One answer per body of ``judged`` rows."""
+    per_body = rows.groupBy("payload_id", "valid", "reason", "n_records").agg(
+        F.count_distinct(F.when(F.col("ok"), F.struct(*KEYS))).alias("_affected"))
 
     def pick(i: int) -> Column:
         return (F.when(F.col("valid"), F.lit(ACK_SUCCESS[i]))
                 .when(F.col("reason") == "missing_key", F.lit(ACK_MISSING_KEY[i]))
                 .otherwise(F.lit(ACK_EMPTY_OR_INVALID[i])))
 
-    return j.select(
+    return per_body.select(
         "payload_id", pick(0).cast("int").alias("code"), pick(1).alias("status"), pick(2).alias("message"),
         F.when(F.col("valid"), F.col("n_records")).alias("records_processed"),
-        F.when(F.col("valid"), F.coalesce(F.col("_affected"), F.lit(0))).cast("long").alias("affected_rows"),
+        F.when(F.col("valid"), F.col("_affected")).alias("affected_rows"),
     )
 
 
@@ -152,15 +162,12 @@ def repeated_payload_bodies(payloads: DataFrame) -> DataFrame:
 
 def payload_daily_intake(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
     """Per arrival day: bodies, accepted, rejected, records applied and skipped."""
-    val = decode(payloads).select("payload_id", "received_at", "valid")
-    per_body = _checked(payloads, hospital).groupBy("payload_id").agg(
-        F.count_if(F.col("ok")).alias("_applied"), F.count_if(~F.col("ok")).alias("_skipped"))
-    j = val.join(per_body, "payload_id", "left")
-    return j.groupBy(F.to_date("received_at").alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("bodies"), F.count_if(F.col("valid")).alias("accepted"),
-        F.count_if(~F.col("valid")).alias("rejected"),
-        F.coalesce(F.sum("_applied"), F.lit(0)).cast("long").alias("records_applied"),
-        F.coalesce(F.sum("_skipped"), F.lit(0)).cast("long").alias("records_skipped"))
+    first = F.coalesce("position", F.lit(0)) == 0  # one such row per body
+    return judged(payloads, hospital).groupBy(F.to_date("received_at").alias("arrival_date")).agg(
+        F.count_if(first).alias("bodies"), F.count_if(first & F.col("valid")).alias("accepted"),
+        F.count_if(first & ~F.col("valid")).alias("rejected"),
+        F.count_if("ok").alias("records_applied"),
+        F.count_if(F.col("position").isNotNull() & ~F.col("ok")).alias("records_skipped"))
 
 
 def stored_rows(stored: DataFrame) -> DataFrame:
@@ -169,18 +176,6 @@ def stored_rows(stored: DataFrame) -> DataFrame:
         *KEYS, *COUNTS, F.lit(-1).cast("long").alias("payload_id"), F.lit(-1).alias("position"))
 
 
-def apply_records(stored: DataFrame, applied: DataFrame) -> DataFrame:
-    """The stored table after applying records; per key the greatest version wins."""
-    updates = applied.select(*KEYS, *COUNTS, "payload_id", "position")
-    return versioned_merge(stored_rows(stored), updates, KEYS, ["payload_id", "position"])
-
-
-def receive(stored: DataFrame, payloads: DataFrame, hospital: DataFrame) -> DataFrame:
-    """The final stored table after every accepted body's usable records."""
-    merged = apply_records(stored, applied_records(payloads, hospital))
-    return merged.select(*KEYS, *COUNTS)
-
-
 def payload_count_resets(payloads: DataFrame, stored: DataFrame, hospital: DataFrame) -> DataFrame:
     """Applied records that omit or null a count and so reset a stored non-zero value.
 

@@ -18,13 +18,14 @@ from wardline.plans import remed, visit_types
 from wardline.plans.delivery import DeliveryError, normalize
 from wardline.schemas import REMED_CONTRACT, STORED_REMED, STORED_VISIT_TYPE, VISIT_TYPE_CONTRACT, Contract
 from wardline.sinks.tables import read_keyed, write_table, write_upsert
+from wardline.workspace import settled
 
 KEYS = ["hoscode", "visit_date"]
 
 
 def _as_stored(report: DataFrame, contract: Contract, schema: T.StructType) -> DataFrame:
     """The report shaped and validated, with ``visit_date`` as a date; checkpointed once."""
-    shaped = normalize(report, contract).checkpoint(eager=True)
+    shaped = settled(normalize(report, contract))
     if not shaped.where(F.col("_bad")).isEmpty():
         raise DeliveryError(f"{contract.name}: a record is missing hoscode or visit_date")
     return shaped.select(*[F.to_date(c).alias(c) if c == "visit_date" else F.col(c)

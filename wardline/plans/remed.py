@@ -11,17 +11,16 @@ diagnosis).  The visit repeats its prior when both baskets and both diagnosis
 sets are equal; NULL never matches.
 
 Plan at scale: only item lines of the last ``days + max_gap`` days are read
-(the date filter reaches the scan), registered drugs are kept by a semi join
-against the broadcast register, baskets are built with two partial
-aggregations, and the as-of join runs over one candidate per patient-day
-(see ``wardline.operators.asof``).  Diagnosis sets are aggregated per visit
-number and joined by key; the planner's runtime filters prune the diagnosis
-scan to the visit numbers in play.
+(the date filter reaches the scan), and once: the baskets made from them are
+kept, and every later step starts from these.  Diagnoses are reduced to the
+kept visits before they are gathered into sets, so neither grows with the
+site's history.  The as-of join runs over one candidate per patient-day (see
+``wardline.operators.asof``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import cohort_codes, in_cohort, qualifies, repaired_code
@@ -31,6 +30,7 @@ from wardline.operators.joins import config_value, keep_registered, without
 from wardline.operators.latest import latest_per_key
 from wardline.operators.series import daily_distinct, date_spine, fill_days
 from wardline.operators.signatures import basket_signature, item_totals, set_signature
+from wardline.workspace import settled
 
 # Window and gap of the re-medication rule, in days.
 WINDOW_DAYS = 15
@@ -39,20 +39,26 @@ MAX_GAP = 100
 COUNT_COLUMN = "count_case_dx_rx_same_prev_vst"
 
 
-def dispensing_item_totals(opitemrece: DataFrame, drugitems: DataFrame,
-                           since: DateLike | None = None, until: DateLike | None = None) -> DataFrame:
+def dispensing_visits(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame:
+    """Every (hn, vn, vstdate) with a line of a registered drug."""
+    lines = keep_registered(opitemrece.where(F.col("hn").isNotNull()), drugitems, "icode")
+    return lines.select("hn", "vn", F.to_date("vstdate").alias("vstdate")).distinct()
+
+
+def dispensing_item_totals(opitemrece: DataFrame, drugitems: DataFrame, since: DateLike | None = None,
+                           until: DateLike | None = None, together: bool = False) -> DataFrame:
     """Total quantity per (hn, vn, vstdate, icode) of registered drugs, optionally for a day range."""
     lines = opitemrece
     if since is not None and until is not None:
         lines = lines.where(between_dates("vstdate", since, until))
     lines = lines.select("hn", "vn", F.to_date("vstdate").alias("vstdate"), "icode", "qty")
-    return item_totals(lines, drugitems)
+    return item_totals(lines, drugitems, together=together)
 
 
 def drug_baskets(opitemrece: DataFrame, drugitems: DataFrame,
                  since: DateLike | None = None, until: DateLike | None = None) -> DataFrame:
     """Basket signature of every dispensing visit: hn, vn, vstdate, items, basket_text."""
-    return basket_signature(dispensing_item_totals(opitemrece, drugitems, since, until))
+    return basket_signature(dispensing_item_totals(opitemrece, drugitems, since, until, together=True))
 
 
 def diagnosis_sets(ovstdiag: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def assess_current_visits(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag:
 
     Current visits lie from ``first_day`` (default ``as_of - days + 1``) to
     ``as_of``.  Columns: hn, vn, vstdate, items, codes, prev_vn, prev_vstdate,
-    prev_items, gap_days.  Only item lines from ``max_gap`` days before the
+    prev_items, prev_codes, gap_days.  Only item lines from ``max_gap`` days before the
     first current day up to ``as_of`` are read: no other line can be a
     current visit or its prior.
     """
@@ -98,22 +104,16 @@ def assess_current_visits(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag:
     if first_day is not None:
         first = to_pydate(first_day)
         scan_from = shift(first, -max_gap)
-    visits = drug_baskets(opitemrece, drugitems, since=scan_from, until=end).select(
-        "hn", "vn", "vstdate", "items")
-    sets = diagnosis_sets(ovstdiag).select("vn", "codes")
-    current = visits.where(F.col("vstdate").between(first, end))
-    current = without(current, doctor_operation, "vn")
-    current = current.join(sets, "vn").where(in_cohort("codes"))
-    return prior_in_band(visits, ["hn"], "vstdate", "vn", carry=["items"], min_gap=min_gap,
-                         max_gap=max_gap, queries=current, queries_in_candidates=True)
-
+    baskets = settled(drug_baskets(opitemrece, drugitems, since=scan_from, until=end).select(
+        "hn", "vn", "vstdate", "items"))
+    sets = diagnosis_sets(ovstdiag.join(baskets.select("vn"), "vn", "left_semi")).select("vn", "codes")
+    visits = baskets.join(sets, "vn", "left")
+    current = without(visits.where(F.col("vstdate").between(first, end)), doctor_operation, "vn")
+    return prior_in_band(visits, ["hn"], "vstdate", "vn", carry=["items", "codes"], min_gap=min_gap,
+                         max_gap=max_gap, queries=current.where(in_cohort("codes")), queries_in_candidates=True)
 
-def _with_prior_codes(paired: DataFrame, ovstdiag: DataFrame) -> DataFrame:
-    prev_sets = diagnosis_sets(ovstdiag).select(F.col("vn").alias("prev_vn"), F.col("codes").alias("prev_codes"))
-    return paired.join(prev_sets, "prev_vn", "left")
 
-
-def _repeats(paired: DataFrame) -> F.Column:
+def _repeats() -> Column:
     return F.coalesce((F.col("items") == F.col("prev_items")) & (F.col("codes") == F.col("prev_codes")),
                       F.lit(False))
 
@@ -128,13 +128,12 @@ def eligible_current_visits(opitemrece: DataFrame, drugitems: DataFrame, ovstdia
     """
     paired = assess_current_visits(opitemrece, drugitems, ovstdiag, doctor_operation, as_of, days,
                                    min_gap, max_gap)
-    j = _with_prior_codes(paired, ovstdiag)
-    outcome = F.when(F.col("prev_vn").isNull(), "no_prior").when(_repeats(j), "repeat").otherwise("differs")
-    return j.select("hn", "vn", F.col("vstdate").alias("visit_date"), "prev_vn",
+    outcome = F.when(F.col("prev_vn").isNull(), "no_prior").when(_repeats(), "repeat").otherwise("differs")
+    return paired.select("hn", "vn", F.col("vstdate").alias("visit_date"), "prev_vn",
                     F.col("prev_vstdate").alias("prev_date"), outcome.alias("outcome"))
 
 
-def repeat_visits_from(paired: DataFrame, ovstdiag: DataFrame) -> DataFrame:
+def repeat_visits_from(paired: DataFrame) -> DataFrame:
     """The repeat visits among assessed current visits.
 
     Per (hn, vn) only the pair with the latest prior (day, then visit
@@ -143,10 +142,8 @@ def repeat_visits_from(paired: DataFrame, ovstdiag: DataFrame) -> DataFrame:
     """
     with_prior = paired.where(F.col("prev_vn").isNotNull())
     top = latest_per_key(with_prior, ["hn", "vn"], ["prev_vstdate", "prev_vn", "vstdate"])
-    same_basket = top.where(F.col("items") == F.col("prev_items"))
-    j = _with_prior_codes(same_basket, ovstdiag).where(F.col("codes") == F.col("prev_codes"))
-    return j.select("hn", "vn", F.col("vstdate").alias("visit_date"), "prev_vn",
-                    F.col("prev_vstdate").alias("prev_date"))
+    return top.where(_repeats()).select("hn", "vn", F.col("vstdate").alias("visit_date"), "prev_vn",
+                                      F.col("prev_vstdate").alias("prev_date"))
 
 
 def repeat_visits(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag: DataFrame,
@@ -155,7 +152,7 @@ def repeat_visits(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag: DataFra
     """Current visits whose diagnoses and drugs equal those of their prior visit."""
     paired = assess_current_visits(opitemrece, drugitems, ovstdiag, doctor_operation, as_of, days,
                                    min_gap, max_gap)
-    return repeat_visits_from(paired, ovstdiag)
+    return repeat_visits_from(paired)
 
 
 def remed_summary(repeats: DataFrame, opdconfig: DataFrame, as_of: DateLike,
@@ -190,7 +187,7 @@ def remed_funnel_daily(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag: Da
     first, end, _ = _window(as_of, days, 0)
     stages = paired.groupBy(F.col("vstdate").alias("day")).agg(
         F.count(F.lit(1)).alias("eligible"), F.count("prev_vn").alias("with_prior"))
-    repeats = repeat_visits_from(paired, ovstdiag).withColumnRenamed("visit_date", "day")
+    repeats = repeat_visits_from(paired).withColumnRenamed("visit_date", "day")
     per_patient = repeats.groupBy("day", "hn").agg(F.count(F.lit(1)).alias("_n"))
     outcome = per_patient.groupBy("day").agg(F.sum("_n").cast("long").alias("repeats"),
                                              F.count(F.lit(1)).alias("patients"))
@@ -222,9 +219,7 @@ def remed_daily_backfill(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag:
     best_earlier = F.max(rank).over(earlier)
     kept = with_prior.withColumn("_best_earlier", best_earlier).where(
         F.col("_best_earlier").isNull() | (F.col("_best_earlier") <= rank))
-    same = kept.where(F.col("items") == F.col("prev_items"))
-    matched = _with_prior_codes(same, ovstdiag).where(F.col("codes") == F.col("prev_codes"))
-    counts = daily_distinct(matched.withColumnRenamed("vstdate", "day"), "day", "hn")
+    counts = daily_distinct(kept.where(_repeats()).withColumnRenamed("vstdate", "day"), "day", "hn")
     filled = fill_days(date_spine(paired.sparkSession, first, end), counts, "day", ["patients"])
     return filled.orderBy(F.col("day").desc()).select(
         config_value(opdconfig, "hospitalcode").alias("hoscode"), F.col("day").alias("visit_date"),
@@ -242,10 +237,61 @@ def remed_summary_by_facility(repeats: DataFrame, ovst: DataFrame, opdconfig: Da
     return per_patient.groupBy("hoscode", "visit_date").agg(F.count(F.lit(1)).alias("patients"))
 
 
+def remed_summary_by_facility_15d(by_facility: DataFrame, as_of: DateLike, days: int = WINDOW_DAYS) -> DataFrame:
+    """``remed_summary_by_facility`` with every day of the window for each of its facilities, zero where it has none."""
+    first, end, _ = _window(as_of, days, 0)
+    known = by_facility.groupBy("hoscode").agg(
+        F.map_from_entries(F.collect_list(F.struct("visit_date", "patients"))).alias("_known"))
+    daily = known.select("hoscode", "_known", F.explode(F.sequence(F.lit(first), F.lit(end))).alias("visit_date"))
+    return daily.select("hoscode", "visit_date",
+                        F.coalesce(F.try_element_at("_known", F.col("visit_date")), F.lit(0).cast("long")).alias("patients"))
+
+
+def remed_telemedicine_uptake(repeats: DataFrame, export_codes: DataFrame) -> DataFrame:
+    """Per facility, the repeat visits and how many of them were held by telemedicine (export code 5)."""
+    held = repeats.join(export_codes.select("vn", "hoscode", "export_code"), "vn", "left")
+    counts = held.groupBy("hoscode").agg(F.count(F.lit(1)).alias("repeats"),
+                                         F.count_if(F.col("export_code") == "5").alias("telemedicine"))
+    return counts.withColumn("share", F.col("telemedicine") / F.col("repeats"))
+
+
+def remed_visit_differences(paired: DataFrame) -> DataFrame:
+    """Each drug and diagnosis in which an assessed visit differs from its prior visit.
+
+    ``change`` is ``added``, ``dropped`` or, for a drug given both times, ``quantity``.
+    """
+    differs = paired.where(F.col("prev_vn").isNotNull() & ~_repeats())
+    nothing = F.array().cast("array<string>")
+    no_items = F.array().cast(paired.schema["items"].dataType)
+    now, before = (F.map_from_entries(F.coalesce(c, no_items)) for c in ("items", "prev_items"))
+    codes, prev_codes = (F.coalesce(c, nothing) for c in ("codes", "prev_codes"))
+    unknown = F.lit(None).cast("long")
+
+    def diagnosis(found: Column, change: str) -> Column:
+        return F.transform(found, lambda c: F.struct(
+            F.lit("diagnosis").alias("item"), c.alias("code"), F.lit(change).alias("change"),
+            unknown.alias("qty"), unknown.alias("prev_qty")))
+
+    def drug(code: Column) -> Column:
+        qty, prev_qty = F.try_element_at("_now", code), F.try_element_at("_before", code)
+        change = F.when(prev_qty.isNull(), "added").when(qty.isNull(), "dropped").when(qty != prev_qty, "quantity")
+        return F.struct(F.lit("drug").alias("item"), code.alias("code"), change.alias("change"),
+                        qty.alias("qty"), prev_qty.alias("prev_qty"))
+
+    kept = ["hn", "vn", F.col("vstdate").alias("visit_date"), "prev_vn", F.col("prev_vstdate").alias("prev_date")]
+    sides = differs.select(*kept, now.alias("_now"), before.alias("_before"), F.concat(
+        diagnosis(F.array_except(codes, prev_codes), "added"),
+        diagnosis(F.array_except(prev_codes, codes), "dropped")).alias("_diagnoses"))
+    drugs = F.transform(F.array_union(F.map_keys("_now"), F.map_keys("_before")), drug)
+    rows = sides.select("hn", "vn", "visit_date", "prev_vn", "prev_date",
+                        F.explode(F.concat(drugs, "_diagnoses")).alias("_d"))
+    return rows.where(F.col("_d.change").isNotNull()).select("hn", "vn", "visit_date", "prev_vn", "prev_date", "_d.*")
+
+
 def prior_visit_in_band(opitemrece: DataFrame, drugitems: DataFrame, min_gap: int = MIN_GAP,
                         max_gap: int = MAX_GAP) -> DataFrame:
     """Every dispensing visit with its latest same-patient visit 20-100 days earlier."""
-    visits = drug_baskets(opitemrece, drugitems).select("hn", "vn", "vstdate")
+    visits = dispensing_visits(opitemrece, drugitems)
     paired = prior_in_band(visits, ["hn"], "vstdate", "vn", min_gap=min_gap, max_gap=max_gap)
     return paired.where(F.col("prev_vn").isNotNull()).select(
         "hn", "vn", F.col("vstdate").alias("visit_date"), "prev_vn",
@@ -255,7 +301,7 @@ def prior_visit_in_band(opitemrece: DataFrame, drugitems: DataFrame, min_gap: in
 def visit_pairs_in_band(opitemrece: DataFrame, drugitems: DataFrame, min_gap: int = MIN_GAP,
                         max_gap: int = MAX_GAP) -> DataFrame:
     """Every ordered pair of one patient's dispensing visits 20-100 days apart."""
-    visits = drug_baskets(opitemrece, drugitems).select("hn", "vn", "vstdate")
+    visits = dispensing_visits(opitemrece, drugitems)
     pairs = band_pairs(visits, visits, ["hn"], "vstdate", min_gap, max_gap)
     return pairs.select("hn", "vn", F.col("vstdate").alias("visit_date"), "prev_vn",
                         F.col("prev_vstdate").alias("prev_date"), "gap_days")
@@ -263,7 +309,7 @@ def visit_pairs_in_band(opitemrece: DataFrame, drugitems: DataFrame, min_gap: in
 
 def daily_distinct_patients(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame:
     """Distinct patients and visits that received registered drugs, per day."""
-    visits = drug_baskets(opitemrece, drugitems).select("hn", "vn", F.col("vstdate").alias("day"))
+    visits = dispensing_visits(opitemrece, drugitems).withColumnRenamed("vstdate", "day")
     return daily_distinct(visits, "day", "hn", event="vn")
 
 

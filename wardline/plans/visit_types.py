@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import DateLike, between_dates, day_of, iso_text, to_pydate
-from wardline.operators.joins import bounded_broadcast, config_value, lookup
+from wardline.operators.joins import config_value, lookup
 from wardline.operators.series import date_spine, fill_days
 from wardline.operators.upsert import changed_keys
 
@@ -68,7 +68,7 @@ def visit_type_daily_counts(ovst: DataFrame, ovstist: DataFrame, opdconfig: Data
     )
     if only is not None:
         visits = visits.join(only.select("hoscode", "day"), ["hoscode", "day"], "left_semi")
-    per_type = bounded_broadcast(export_code_counts(ovstist, codes), bound_by=ovstist.select("ovstist"))
+    per_type = export_code_counts(ovstist, codes)
     typed = visits.join(per_type, "ovstist", "left")
     daily = typed.groupBy("hoscode", "day").agg(
         *[F.sum(F.coalesce(F.col(n), F.lit(0))).cast("long").alias(n) for n in names]
@@ -120,7 +120,7 @@ def unknown_arrival_types(ovst: DataFrame, ovstist: DataFrame) -> DataFrame:
         F.max("vstdate").alias("last_date"))
     known = ovstist.where(F.col("ovstist").isNotNull()).groupBy("ovstist").agg(
         F.count_if(F.col("export_code").isNotNull()).alias("_with_code"))
-    joined = per_type.join(bounded_broadcast(known, bound_by=ovstist.select("ovstist")), "ovstist", "left")
+    joined = per_type.join(known, "ovstist", "left")
     problem = (F.when(F.col("ovstist").isNull(), "missing")
                .when(F.col("_with_code").isNull(), "unknown")
                .when(F.col("_with_code") == 0, "no_export_code"))
@@ -139,7 +139,7 @@ def undated_and_future_visits(ovst: DataFrame, as_of: DateLike) -> DataFrame:
 def unregistered_report_facilities(report: DataFrame, hospital: DataFrame) -> DataFrame:
     """Report rows whose facility code is not in the receiver's register (exact text)."""
     register = hospital.select(F.col("hospcode").alias("hoscode")).where(F.col("hoscode").isNotNull()).distinct()
-    return report.join(bounded_broadcast(register, bound_by=hospital.select("hospcode")), "hoscode", "left_anti")
+    return report.join(register, "hoscode", "left_anti")
 
 
 def _report_keys_as_dates(report: DataFrame) -> DataFrame:

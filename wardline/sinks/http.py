@@ -63,7 +63,8 @@ def post_bodies(bodies: DataFrame, url: str, timeout: float = DEFAULT_TIMEOUT,
     """Receipts of posting every ``(batch_no, body)`` row.
 
     At most ``max_concurrent`` tasks send at once, so the receiver is not
-    flooded.  The result is lazy; materialise it exactly once (the delivery
+    flooded.  Pass bodies that are already computed, or those few tasks build them too.
+    The result is lazy; materialise it exactly once (the delivery
     job checkpoints it), or bodies would be sent again.
     """
     send = _sender(url, timeout, transport or urllib_transport)

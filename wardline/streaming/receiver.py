@@ -44,13 +44,13 @@ def run_payload_stream(spark: SparkSession, landing: str, hospital: DataFrame, d
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        rc.payload_acknowledgements(batch, hospital).write.mode("overwrite") \
+        rows = rc.judged(batch, hospital).persist()
+        rc.answers_of(rows).write.mode("overwrite") \
             .parquet(f"{acknowledgements}/batch={batch_id}")
-        applied = rc.applied_records(batch, hospital).select(*VERSIONED_STORED.fieldNames())
+        applied = rc.applied_of(rows).select(*VERSIONED_STORED.fieldNames())
         write_upsert(session, applied, destination, keys, VERSIONED_STORED,
                      merge=lambda cur, upd: versioned_merge(cur, upd, keys, version))
-        batch.unpersist()
+        rows.unpersist()
 
     query = (bodies.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -60,3 +60,8 @@ def run_payload_stream(spark: SparkSession, landing: str, hospital: DataFrame, d
 def read_table(spark: SparkSession, destination: str) -> DataFrame:
     """The stored table without versions."""
     return spark.read.schema(VERSIONED_STORED).parquet(destination).select(*rc.KEYS, *rc.COUNTS)
+
+
+def read_acknowledgements(spark: SparkSession, acknowledgements: str) -> DataFrame:
+    """The answers as the stream wrote them."""
+    return spark.read.parquet(acknowledgements).drop("batch")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import DateLike, between_dates, day_of
-from wardline.operators.joins import bounded_broadcast
 from wardline.plans.refresh import KEYS
 from wardline.plans.visit_types import COUNT_COLUMNS, REPORT_START, export_code_counts, resolve_facility
 from wardline.schemas import OVST, STORED_VISIT_TYPE
@@ -39,13 +38,15 @@ def run_visit_type_stream(spark: SparkSession, landing: str, ovstist: DataFrame,
     kept = visits.where(between_dates("vstdate", start, as_of)).select(
         resolve_facility(F.col("hcode"), site).alias("hoscode"), day_of("vstdate").alias("visit_date"),
         "ovstist")
-    per_type = bounded_broadcast(export_code_counts(ovstist), bound_by=ovstist.select("ovstist"))
+    per_type = export_code_counts(ovstist)
     typed = kept.join(per_type, "ovstist", "left")
     running = typed.groupBy("hoscode", "visit_date").agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in COUNT_COLUMNS])
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         write_upsert(batch.sparkSession, batch, destination, KEYS, STORED_VISIT_TYPE)
+        batch.unpersist()
 
     query = (running.writeStream.outputMode("update").foreachBatch(upsert_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
