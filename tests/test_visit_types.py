@@ -84,10 +84,13 @@ def test_empty_config_leaves_facility_null(spark):
 
 def test_custom_sql_report(spark):
     folder = data_dir("sf0.001")
-    rows = reports.custom_sql_report(spark, folder).collect()
-    lines = spark.read.parquet(f"{folder}/opitemrece.parquet").where("vstdate between '2026-03-23' and '2026-05-02'")
     known = spark.read.parquet(f"{folder}/drugitems.parquet").select("icode")
-    assert rows and sum(r.lines for r in rows) == lines.join(known, "icode", "left_semi").count()
+    lines = spark.read.parquet(f"{folder}/opitemrece.parquet").join(known, "icode", "left_semi")
+    for start, days in ((None, "vstdate <= '2026-05-02'"), ("2026-03-23", "vstdate between '2026-03-23' and '2026-05-02'")):
+        rows = reports.custom_sql_report(spark, folder, start=start).collect()
+        assert rows and sum(r.lines for r in rows) == lines.where(days).count()
+    assert canon(reports.custom_sql_report(spark, folder).collect()) == canon(
+        reports.custom_sql_report(spark, folder, start="1900-01-01").collect())
 
 
 def test_all_codes_agree_with_report(spark):

@@ -267,14 +267,17 @@ DISPENSING_STATEMENTS = (
     "CREATE OR REPLACE TEMPORARY VIEW drug_state AS SELECT icode, istatus = 'Y' AS in_use FROM drugitems",
     """SELECT trunc(vstdate, 'MM') AS month, in_use, count(*) AS lines, sum(qty) AS quantity
        FROM opitemrece JOIN drug_state USING (icode)
-       WHERE vstdate BETWEEN to_date(:start) AND to_date(:as_of)
+       WHERE vstdate <= to_date(:as_of) AND (:start IS NULL OR vstdate >= to_date(:start))
        GROUP BY ALL ORDER BY month, in_use""",
 )
 
 
 def custom_sql_report(spark: SparkSession, tables_dir: str, statements=DISPENSING_STATEMENTS,
-                      as_of: str | None = AS_OF, start: str = visit_types.REPORT_START) -> DataFrame:
-    """Run user SQL statements over the source tables; the last result set is the report."""
+                      as_of: str | None = AS_OF, start: str | None = None) -> DataFrame:
+    """Run user SQL statements over the source tables; the last result set is the report.
+
+    Statements may use ``:as_of`` and ``:start``, which is NULL unless given: all days up to the report day.
+    """
     from wardline.sources.sql import run_sql
     names = ["ovst", "opitemrece", "ovstdiag", "doctor_operation", "drugitems", "ovstist", "opdconfig"]
     return run_sql(spark, load_tables(spark, tables_dir, names), statements, {"as_of": str(to_pydate(as_of)), "start": start})
