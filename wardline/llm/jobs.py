@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import bpe, decontaminate, dedup, language_model, licenses, quality, sharding, similarity, urls, warc
+from wardline.llm import (bpe, collocations, decontaminate, dedup, language_model, licenses, page_text, quality, sharding,
+                          similarity, spellings, urls, warc)
 
 
 URL_RULES = [
@@ -90,3 +91,18 @@ def score_language(spark: SparkSession, tables: str) -> DataFrame:
     documents = read(spark, tables, "documents").withColumn("learn", ~held_out)
     scored = language_model.score_texts(documents, F.col("learn"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in every language whose words belong together most."""
+    return collocations.collocations(read(spark, tables, "documents"))
+
+
+def group_spellings(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of the documents and the more frequent spellings that they are variants of."""
+    return spellings.spelling_variants(read(spark, tables, "documents"))
+
+
+def extract_page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page, found by the template of its host."""
+    return page_text.main_text(read(spark, tables, "pages"))
