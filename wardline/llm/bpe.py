@@ -193,9 +193,34 @@ def decode(df: DataFrame, definition: str, ids: str = "ids", out: str = "decoded
     return df.withColumn(out, text_of(ids))
 
 
+def round_trip(df: DataFrame, definition: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Adds the token ids of every whole text, and the text decoded from them, in one pass.
+
+    Each task keeps one tokenizer and forgets the pieces it met when it ends, so that workers
+    which later do other work stay small.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        machine = transducer(definition)
+        for batch in texts:
+            rows = [machine.encode(t.as_py()) for t in batch]
+            ends = np.cumsum([0, *map(len, rows)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([EMPTY, *rows]))
+            yield pa.StructArray.from_arrays([lists, pa.array(map(machine.decode, rows), pa.string())], ["ids", "decoded"])
+        machine.pieces.clear()
+        pa.default_memory_pool().release_unused()
+
+    both = df.withColumn("_coded", coded(F.coalesce(F.col(text), F.lit(""))))
+    return both.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")
+
+
 def token_digests(df: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: the number of tokens and SHA-256 digests of the ids and of the text decoded from them."""
-    coded = decode(encode(df.select(key, text), definition, text), definition)
+    """Per row: the number of tokens and SHA-256 digests of the ids and of the text decoded from them.
+
+    A NULL text counts as empty and has no tokens; repeated rows are each returned, other columns ignored.
+    """
+    coded = round_trip(df.select(key, text), definition, text)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select(key, F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))

@@ -21,7 +21,7 @@ PAD = 256  # the value of places after a text's end
 BLOCK = 256  # half a chunk
 WIDTH, STRIDE = 8, 4
 PER_BLOCK = BLOCK // STRIDE
-SLAB = 2048  # blocks convolved at once
+SLAB = 512  # blocks convolved at once
 
 Network = dict[str, np.ndarray]
 
@@ -198,5 +198,6 @@ def quality_of(text: str | Column, net: Network) -> Column:
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array(score_many(net, [t.as_py().encode() for t in batch]), pa.float64())
+        pa.default_memory_pool().release_unused()
 
     return scored(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
