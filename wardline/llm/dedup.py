@@ -83,7 +83,7 @@ def build_index(df: DataFrame, key: str = "doc_id", text: str = "text", capacity
         "group_size")
     index_at = new_folder(spark, "dedup-index")
     index.write.partitionBy("bucket").parquet(index_at)
-    return spark.read.parquet(index_at)
+    return spark.read.schema(index.schema).parquet(index_at)  # without rows there is no file to tell the columns
 
 
 def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
