@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from wardline.workspace import new_folder
 
-BLOCK = 8 << 20  # bytes of text sorted at once
+BLOCK = 4 << 20  # bytes of text sorted at once
 SMALL = 4096  # parts of so few pointers are finished by an ordinary sort
-ROUTED = 6_000_000  # words in the texts for each task that merges suffixes
+ROUTED = 2_000_000  # words in the texts for each task that merges suffixes
 WORD, SPACE, BREAK = 0, 1, 2
 KIND = np.zeros(256, np.uint8)
 KIND[list(b" \t")] = SPACE
