@@ -1,5 +1,4 @@
 import datetime
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,22 +9,71 @@ from wardline.sinks import tables
 DAY = datetime.date(2026, 4, 1)
 
 
-def test_interrupted_upsert_is_finished(spark, tmp_path, monkeypatch):
+ROW = "hoscode string, n int, visit_date date"
+KEYS = ["hoscode", "visit_date"]
+
+
+def content(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_readers_see_the_old_or_the_new_table(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "table")
-    rows = spark.createDataFrame([("a", 1, DAY), ("b", 2, DAY)], "hoscode string, n int, visit_date date")
-    keys = ["hoscode", "visit_date"]
-    tables.write_upsert(spark, rows, path, keys, rows.schema)
+    rows = spark.createDataFrame([("a", 1, DAY), ("b", 2, DAY), ("c", 3, None)], ROW)
+    tables.write_upsert(spark, rows, path, KEYS, rows.schema)
+    before = content(rows)
+    update = rows.where("n = 1").withColumn("n", F.lit(7))
+    early = tables.read_keyed(spark, path, rows.schema)
+    publish = tables._publish
 
-    def crash(spark, stage, path, *_):
-        shutil.rmtree(f"{path}/visit_date={DAY}")
-        raise RuntimeError("lost between removing and replacing a day")
+    def mid_swap(spark, path, version):
+        """All new files are written, but the version isn't published yet."""
+        assert content(tables.read_keyed(spark, path, rows.schema)) == before
+        return publish(spark, path, version)
 
     with monkeypatch.context() as patch:
-        patch.setattr(tables, "_swap_in", crash)
+        patch.setattr(tables, "_publish", mid_swap)
+        tables.write_upsert(spark, update, path, KEYS, rows.schema)
+    after = [("a", 7, DAY), ("b", 2, DAY), ("c", 3, None)]
+    assert content(tables.read_keyed(spark, path, rows.schema)) == after
+    assert content(early) == content(tables.read_keyed(spark, path, rows.schema, version=1)) == before
+
+    def crash(*_):
+        raise RuntimeError("lost before publishing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_publish", crash)
         with pytest.raises(RuntimeError):
-            tables.write_upsert(spark, rows.where("n = 1").withColumn("n", F.lit(7)), path, keys, rows.schema)
-    tables.write_upsert(spark, rows.where("n = 1").withColumn("n", F.lit(8)), path, keys, rows.schema)
-    assert sorted(tuple(r) for r in tables.read_keyed(spark, path, rows.schema).collect()) == [("a", 8, DAY), ("b", 2, DAY)]
+            tables.write_upsert(spark, update.withColumn("n", F.lit(9)), path, KEYS, rows.schema)
+    assert content(tables.read_keyed(spark, path, rows.schema)) == after
+
+
+def test_a_slower_writer_merges_again(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([("a", 1, DAY)], ROW)
+    tables.write_table(rows, path, "visit_date")
+    publish, others = tables._publish, [spark.createDataFrame([("b", 5, DAY)], ROW)]
+
+    def overtaken(spark, path, version):
+        if others:
+            tables.write_upsert(spark, others.pop(), path, KEYS, rows.schema)
+        return publish(spark, path, version)
+
+    monkeypatch.setattr(tables, "_publish", overtaken)
+    tables.write_upsert(spark, rows.withColumn("n", F.lit(2)), path, KEYS, rows.schema)
+    assert content(tables.read_keyed(spark, path, rows.schema)) == [("a", 2, DAY), ("b", 5, DAY)]
+    used = set(tables.table_version(spark, path).days.values())
+    assert len(list((tmp_path / "table").glob("snapshot=*"))) == 3 and len(used) == 1  # the losing snapshot is gone
+    assert not list((tmp_path / "table" / "_versions").glob("draft-*"))
+
+
+def test_plain_parquet_becomes_versioned(spark, tmp_path):
+    path = str(tmp_path / "table")
+    later = datetime.date(2026, 4, 2)
+    spark.createDataFrame([("a", 1, DAY), ("a", 2, later)], ROW).write.partitionBy("visit_date").parquet(path)
+    update = spark.createDataFrame([("a", 3, DAY)], ROW)
+    tables.write_upsert(spark, update, path, KEYS, update.schema)
+    assert content(tables.read_keyed(spark, path, update.schema)) == [("a", 2, later), ("a", 3, DAY)]
 
 
 def test_a_body_is_exactly_one_json_value(spark):

@@ -39,10 +39,15 @@ MAX_GAP = 100
 COUNT_COLUMN = "count_case_dx_rx_same_prev_vst"
 
 
+def registered_lines(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame:
+    """Item lines of registered drugs that name a patient: hn, vn, vstdate, icode, qty."""
+    lines = keep_registered(opitemrece.where(F.col("hn").isNotNull()), drugitems, "icode")
+    return lines.select("hn", "vn", F.to_date("vstdate").alias("vstdate"), "icode", "qty")
+
+
 def dispensing_visits(opitemrece: DataFrame, drugitems: DataFrame) -> DataFrame:
     """Every (hn, vn, vstdate) with a line of a registered drug."""
-    lines = keep_registered(opitemrece.where(F.col("hn").isNotNull()), drugitems, "icode")
-    return lines.select("hn", "vn", F.to_date("vstdate").alias("vstdate")).distinct()
+    return registered_lines(opitemrece, drugitems).select("hn", "vn", "vstdate").distinct()
 
 
 def dispensing_item_totals(opitemrece: DataFrame, drugitems: DataFrame, since: DateLike | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from wardline.operators.upsert import versioned_merge
 from wardline.plans import receiver as rc
 from wardline.schemas import PAYLOADS
-from wardline.sinks.tables import write_table, write_upsert
+from wardline.sinks.tables import read_keyed, write_table, write_upsert
 
 # The stored table with the version of the record that wrote each row.
 VERSIONED_STORED = T.StructType([
@@ -59,7 +59,7 @@ def run_payload_stream(spark: SparkSession, landing: str, hospital: DataFrame, d
 
 def read_table(spark: SparkSession, destination: str) -> DataFrame:
     """The stored table without versions."""
-    return spark.read.schema(VERSIONED_STORED).parquet(destination).select(*rc.KEYS, *rc.COUNTS)
+    return read_keyed(spark, destination, VERSIONED_STORED).select(*rc.KEYS, *rc.COUNTS)
 
 
 def read_acknowledgements(spark: SparkSession, acknowledgements: str) -> DataFrame:

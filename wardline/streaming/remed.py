@@ -1,49 +1,106 @@
 """Keep the 15-day re-medication summary current while item lines arrive.
 
-A late line can change which prior visit wins, so counts are not additive:
-each micro-batch appends its lines to the accumulated line table (one folder
-per batch id, overwritten on replay, so a restart never doubles a line) and
-recomputes the window's 15 days from the accumulated lines, which the
-report reads only for its bounded date range.  The 15 rows are upserted
-into the destination.
+The stream's state holds, for every patient, the lines that a report on the given day can
+use: those of the window and of the longest gap before it.  A line that arrives late can
+change which prior visit wins, so the patients of a micro-batch are assessed anew from
+all their lines, by the same rules as the report; nobody else is.  Their repeat visits
+replace the earlier ones in a table of the window's repeats, from which the 15 counts are taken.
+
+State and offsets are committed together, and a replayed batch replaces the same patients'
+visits again, so a restart changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from wardline.functions.dates import DateLike
+from wardline.functions.dates import DateLike, between_dates, shift
 from wardline.plans import remed
-from wardline.plans.refresh import KEYS, _as_stored
+from wardline.plans.refresh import KEYS, _as_stored, read_destination
 from wardline.schemas import OPITEMRECE, REMED_CONTRACT, STORED_REMED
-from wardline.sinks.tables import write_upsert
+from wardline.sinks.tables import read_keyed, write_upsert
+
+LINE = "hn string, vn string, vstdate date, icode string, qty long"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+REPEATS = T.StructType([T.StructField("hn", T.StringType()), T.StructField("vn", T.StringType()),
+                        T.StructField("visit_date", T.DateType())])
+
+
+class PatientLines(StatefulProcessor):
+    """Keeps every patient's lines and returns all of a patient's lines when new ones arrive."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.lines = handle.getValueState("lines", "lines string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        known = json.loads(self.lines.get()[0]) if self.lines.exists() else []
+        for part in rows:
+            known += [[vn, str(day), icode, None if pd.isna(qty) else int(qty)]
+                      for vn, day, icode, qty in zip(part["vn"], part["vstdate"], part["icode"], part["qty"])]
+        self.lines.update((json.dumps(known),))
+        out = pd.DataFrame(known, columns=["vn", "vstdate", "icode", "qty"])
+        out["vstdate"] = out["vstdate"].map(dt.date.fromisoformat)
+        out["qty"] = out["qty"].astype("Int64")
+        out.insert(0, "hn", key[0])
+        yield out
+
+    def close(self) -> None:
+        pass
 
 
 def run_remed_stream(spark: SparkSession, landing: str, tables: dict[str, DataFrame], as_of: DateLike,
-                     destination: str, checkpoint: str, accumulated: str,
-                     files_per_batch: int | None = None) -> None:
-    """Process every item-line file available in ``landing``, then stop."""
+                     destination: str, checkpoint: str, repeats: str, files_per_batch: int | None = None) -> None:
+    """Process every item-line file available in ``landing``, then stop.
+
+    ``repeats`` is the folder of the table of repeat visits, which belongs to the stream like ``checkpoint``.
+    A checkpoint serves one report day.
+    """
     reader = spark.readStream.schema(OPITEMRECE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    lines = reader.parquet(landing)
+    first = shift(as_of, -(remed.WINDOW_DAYS - 1) - remed.MAX_GAP)
+    lines = remed.registered_lines(reader.parquet(landing).where(between_dates("vstdate", first, as_of)), tables["drugitems"])
+    patients = lines.groupBy("hn").transformWithStateInPandas(
+        PatientLines(), outputStructType=LINE, outputMode="append", timeMode="none")
 
-    def recompute(batch: DataFrame, batch_id: int) -> None:
+    def reassess(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{accumulated}/batch={batch_id}")
-        arrived = session.read.schema(OPITEMRECE).parquet(accumulated).select(*OPITEMRECE.fieldNames())
-        report = remed.remed_summary_15d(arrived, tables["drugitems"], tables["ovstdiag"],
-                                         tables["doctor_operation"], tables["opdconfig"], as_of)
+        batch = batch.persist()
+        found = remed.repeat_visits(batch, tables["drugitems"], tables["ovstdiag"], tables["doctor_operation"], as_of)
+        seen = batch.select("hn").distinct()
+        # The repeats of the window are few; the whole table is written anew, without the patients' earlier ones.
+        write_upsert(session, found, repeats, ["hn", "vn"], REPEATS, every_day=True,
+                     merge=lambda old, new: old.join(seen, "hn", "left_anti").unionByName(new))
+        report = remed.remed_summary(read_keyed(session, repeats, REPEATS), tables["opdconfig"], as_of)
         write_upsert(session, _as_stored(report, REMED_CONTRACT, STORED_REMED), destination, KEYS, STORED_REMED)
+        batch.unpersist()
 
-    query = (lines.writeStream.foreachBatch(recompute).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)  # the only store that keeps state of this kind
+    try:
+        query = (patients.writeStream.foreachBatch(reassess).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_summary(spark: SparkSession, destination: str) -> DataFrame:
     """The destination in report form: text day, newest first."""
-    df = spark.read.schema(STORED_REMED).parquet(destination)
+    df = read_destination(spark, destination, STORED_REMED)
     return df.orderBy(F.col("visit_date").desc()).select(
         "hoscode", F.date_format("visit_date", "yyyy-MM-dd").alias("visit_date"), remed.COUNT_COLUMN)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # the processor needs no install on the cluster
