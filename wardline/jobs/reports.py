@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import morning_run, time_lit, to_pydate
 from wardline.jobs import AS_OF
-from wardline.plans import quality, remed, visit_types
+from wardline.plans import quality, remed, run_history, visit_types
 from wardline.sources.tables import load_tables
 
 
@@ -70,6 +70,12 @@ def visit_type_changed_rows(spark: SparkSession, tables_dir: str, as_of: str | N
     return visit_types.visit_type_changed_rows(report, stored)
 
 
+def visit_type_run_history(spark: SparkSession, tables_dir: str, first: str = visit_types.REPORT_START,
+                           last: str | None = AS_OF) -> DataFrame:
+    """Which scheduled run first sent each facility-day, and which later runs corrected it."""
+    return run_history.visit_type_run_history(*_t(spark, tables_dir, "ovst", "ovstist", "opdconfig"), first, last)
+
+
 def visit_type_late_corrections(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF,
                                 cutoff: str | None = None) -> DataFrame:
     """Facility-days that change once visits written after ``cutoff`` are included."""
