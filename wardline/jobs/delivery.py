@@ -9,6 +9,7 @@ from wardline.jobs import AS_OF
 from wardline.jobs.reports import remed_summary_15d, visit_type_daily_counts
 from wardline.plans import delivery as dl
 from wardline.schemas import REMED_CONTRACT, VISIT_TYPE_CONTRACT
+from wardline.sinks import ledger as sent
 from wardline.sinks.http import DEFAULT_TIMEOUT, Transport, post_bodies
 from wardline.workspace import settled
 
@@ -79,3 +80,18 @@ def delivery_receipts(spark: SparkSession, tables_dir: str, url: str, as_of: str
     """Receipts of a visit-type delivery with each body's success under the policy."""
     receipts = visit_type_post(spark, tables_dir, url, as_of, transport)
     return dl.receipt_outcomes(receipts, strict)
+
+
+def deliver_visit_types(spark: SparkSession, tables_dir: str, url: str, ledger: str, as_of: str | None = AS_OF,
+                        transport: Transport | None = None, timeout: float = DEFAULT_TIMEOUT,
+                        batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Send the visit-type bodies that ``ledger`` has no answer for; returns all attempts recorded there.
+
+    Every record is validated before any body is sent.  Raises ``DeliveryError`` when bodies are left
+    without an answer; running again sends only those.
+    """
+    bodies = settled(visit_type_payload_batches(spark, tables_dir, as_of, batch_size))
+    left = sent.deliver(bodies, url, ledger, timeout, transport)
+    if left:
+        raise dl.DeliveryError(f"visit_type: no answer to bodies {', '.join(map(str, left))}")
+    return sent.attempts(spark, ledger)

@@ -6,7 +6,7 @@ telemedicine (5).  A visit with no facility code is the site's own.
 
 Plan: the date filter reaches the Parquet scan; the arrival-type lookup is
 reduced to one row per local type (how many lookup rows carry each export
-code) and broadcast after a size check; the group-by on (facility, day) runs
+code), which the planner broadcasts while it is small; the group-by on (facility, day) runs
 partial aggregation first, so the busy own-site facility is summed from
 per-task parts.  The output is one row per facility-day, tiny beside the
 visits.
