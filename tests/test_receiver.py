@@ -181,3 +181,13 @@ def test_documented_bodies(spark):
     again = keys_only.selectExpr("payload_id + 100 AS payload_id", "received_at", "source_ip", "body")
     twice = jobs.receive(spark, keys_only.unionByName(again), hospital, stored)
     assert canon(twice.collect()) == canon(jobs.receive(spark, keys_only, hospital, stored).collect())
+
+
+def test_numbers_are_kept_as_written(spark):
+    """Made-up bodies: numbers in unusual forms, digits and escapes inside strings, nested values."""
+    body = r'{"hoscode": 10666, "visit_date": "2026-04-01 \"7\", 1.50", "visit_type_2": 3.70, "visit_type_3":-1e2,"visit_type_5": [7.0, "1.0", null]}'
+    rows = [(1, f"[{body}, {body}]"), (2, '{"hoscode": 1.2.3, "visit_date": "x"}'), (3, '{"hoscode": true, "visit_type_2": 7.0}')]
+    payloads = spark.createDataFrame(rows, "payload_id long, body string")
+    found = sorted(tuple(r) for r in rc.payload_records(payloads).collect())
+    want = ("10666", '2026-04-01 "7", 1.50', "3.70", "-1e2", '[7.0,"1.0",null]')
+    assert found == [(1, 0, *want), (1, 1, *want), (3, 0, "true", None, "7.0", None, None)]

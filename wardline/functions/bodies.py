@@ -47,6 +47,30 @@ def is_one_value(text: str | Column) -> Column:
     return F.coalesce((F.size(pair) == 2) & ends_well, F.lit(False))
 
 
+# A JSON string, a JSON number outside strings, and the sign before a number that is kept as text.
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+NUMBER = r"-?[0-9][0-9.eE+-]*"
+AS_WRITTEN = "\ue000"
+
+
+def numbers_as_written(body: str | Column) -> Column:
+    """A JSON text with every number turned into a string that keeps its digits, after ``AS_WRITTEN``.
+
+    Parsers change numbers (3.70 to 3.7, 1e2 to 100.0).  Only for text known to be JSON: a
+    malformed number becomes a string as well.
+    """
+    between = F.transform(F.split(_c(body), STRING, -1), lambda t: F.regexp_replace(t, NUMBER, f'"{AS_WRITTEN}$0"'))
+    strings = F.concat(F.regexp_extract_all(_c(body), F.lit(STRING), 0), F.array(F.lit("")))
+    return F.array_join(F.zip_with(between, strings, lambda a, b: F.concat(a, b)), "")
+
+
+def text_as_written(alias: str) -> Column:
+    """A described field of such a text: strings decoded, numbers as written, other values as their JSON text."""
+    whole = text(alias)
+    return F.when(F.col(f"{alias}_k") == "STRING", F.ltrim(whole, F.lit(AS_WRITTEN))).otherwise(
+        F.regexp_replace(whole, f'"{AS_WRITTEN}([^"]*)"', "$1"))
+
+
 def kind(v: str | Column) -> Column:
     """The JSON kind of a variant: ``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``VOID`` ..."""
     return F.schema_of_variant(_c(v))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import morning_run, time_lit, to_pydate
 from wardline.jobs import AS_OF
-from wardline.plans import quality, remed, run_history, visit_types
+from wardline.plans import patient_days, quality, remed, run_history, visit_types
 from wardline.sources.tables import load_tables
+from wardline.workspace import new_folder
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -215,6 +216,18 @@ def daily_distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remed.daily_distinct_patients(opitemrece, drugitems)
 
 
+def active_patients_trailing(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Exact patients under treatment in the 15 and the 100 days up to each day.
+
+    The bitmaps below ``folder`` serve any other range too, see ``wardline.plans.patient_days``.
+    """
+    visits = remed.dispensing_visits(*_t(spark, tables_dir, "opitemrece", "drugitems")).withColumnRenamed("vstdate", "day")
+    folder = folder or new_folder(spark, "patient-days")
+    patient_days.store_patient_days(visits, folder, longest=100)
+    index = patient_days.read_patient_days(spark, folder)
+    return patient_days.active_patients_trailing(index.where("level = 0"), index)
+
+
 def approx_daily_distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct patients receiving registered drugs per day."""
     opitemrece, drugitems = _t(spark, tables_dir, "opitemrece", "drugitems")

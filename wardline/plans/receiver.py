@@ -57,9 +57,11 @@ def _described(rows: DataFrame) -> DataFrame:
 
 def payload_records(payloads: DataFrame) -> DataFrame:
     """One row per record of every decodable body, field values as sent (text)."""
-    r = _described(decode(payloads).select("payload_id", F.posexplode("_recs").alias("position", "_rec")))
-    return r.select("payload_id", "position", B.text("_h").alias("hoscode"), B.text("_d").alias("visit_date"),
-                    *[B.text(COUNT_ALIAS[c]).alias(SHORT[c]) for c in COUNTS])
+    marked = payloads.select("payload_id", "body", B.numbers_as_written("body").alias("_marked"))
+    texts = B.records_of(B.records_of(marked, "body"), "_marked", "_texts")
+    r = _described(texts.select("payload_id", F.posexplode(F.when(F.col("_recs").isNotNull(), F.col("_texts"))).alias("position", "_rec")))
+    return r.select("payload_id", "position", B.text_as_written("_h").alias("hoscode"), B.text_as_written("_d").alias("visit_date"),
+                    *[B.text_as_written(COUNT_ALIAS[c]).alias(SHORT[c]) for c in COUNTS])
 
 
 def judged(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
