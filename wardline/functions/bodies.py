@@ -71,6 +71,11 @@ def text_as_written(alias: str) -> Column:
         F.regexp_replace(whole, f'"{AS_WRITTEN}([^"]*)"', "$1"))
 
 
+def is_text(alias: str) -> Column:
+    """Whether a described field of such a text was sent as a string."""
+    return F.coalesce((F.col(f"{alias}_k") == "STRING") & ~F.col(f"{alias}_s").startswith(AS_WRITTEN), F.lit(False))
+
+
 def kind(v: str | Column) -> Column:
     """The JSON kind of a variant: ``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``VOID`` ..."""
     return F.schema_of_variant(_c(v))

@@ -9,6 +9,7 @@ from wardline.jobs import AS_OF
 from wardline.jobs.delivery import visit_type_payload_batches
 from wardline.operators.latest import latest_per_key
 from wardline.plans import receiver as rc
+from wardline.plans import rescue, stored_history
 from wardline.plans.refresh import read_destination, seed_destination
 from wardline.schemas import STORED_VISIT_TYPE
 from wardline.sinks.tables import read_keyed, write_upsert
@@ -92,3 +93,35 @@ def visit_type_end_to_end(spark: SparkSession, tables_dir: str, as_of: str | Non
                            F.localtimestamp().alias("received_at"), "body")
     t = load_tables(spark, tables_dir, ["visit_type_daily", "hospital"])
     return receive(spark, posted, t["hospital"], t["visit_type_daily"])
+
+
+def visit_type_stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each stored facility-day has had, and the body that set it."""
+    t = load_tables(spark, tables_dir, ["payloads", "visit_type_daily", "hospital"])
+    return stored_history.stored_history(t["payloads"], t["visit_type_daily"], t["hospital"])
+
+
+def facility_reporting_gaps(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Stretches of days for which a registered facility has sent nothing."""
+    hospital = load_tables(spark, tables_dir, ["hospital"])["hospital"]
+    return stored_history.reporting_gaps(payload_receiver_ingest(spark, tables_dir), hospital, as_of)
+
+
+def telemedicine_regional_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly visits by type and share of telemedicine per facility, province and region."""
+    hospital = load_tables(spark, tables_dir, ["hospital"])["hospital"]
+    return stored_history.regional_summary(payload_receiver_ingest(spark, tables_dir), hospital)
+
+
+def payload_rescue(spark: SparkSession, tables_dir: str, destination: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Repair skipped records, store those that nothing newer has overtaken, and quarantine the unusable ones."""
+    t = load_tables(spark, tables_dir, ["payloads", "visit_type_daily", "hospital"])
+    run = new_folder(spark, "rescue")
+    destination = destination or f"{run}/visit_type_daily"
+    receive(spark, t["payloads"], t["hospital"], t["visit_type_daily"], destination)
+    found = settled(rescue.rescued_records(t["payloads"], t["hospital"]))
+    write_upsert(spark, found.where("outcome = 'store'"), destination, list(rc.KEYS), STORED_VISIT_TYPE)
+    unusable = found.where("outcome = 'unusable'").select("payload_id", "position")
+    rc.payload_records(t["payloads"]).join(unusable, ["payload_id", "position"]).write.mode("overwrite").parquet(
+        quarantine or f"{run}/quarantine")
+    return found

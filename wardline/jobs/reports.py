@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import morning_run, time_lit, to_pydate
 from wardline.jobs import AS_OF
-from wardline.plans import patient_days, quality, remed, run_history, visit_types
+from wardline.plans import patient_days, patients, quality, remed, run_history, visit_types
 from wardline.sources.tables import load_tables
 from wardline.workspace import new_folder
 
@@ -216,6 +216,26 @@ def daily_distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remed.daily_distinct_patients(opitemrece, drugitems)
 
 
+def visit_facts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The wide visit table, written to ``folder`` for later queries and read back."""
+    names = ["ovst", "ovstist", "opdconfig", "ovstdiag", "doctor_operation", "opitemrece", "drugitems"]
+    folder = folder or new_folder(spark, "visit-facts")
+    facts = patients.visit_facts(*_t(spark, tables_dir, *names))
+    facts.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(facts.schema).parquet(folder)
+
+
+def cohort_lost_to_follow_up(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Hypertension or diabetes patients without medicine for more than 100 days, to be recalled."""
+    return patients.lost_to_follow_up(*_t(spark, tables_dir, "opitemrece", "drugitems", "ovstdiag"),
+                                      visit_export_codes(spark, tables_dir), as_of)
+
+
+def remed_unchanged_since(spark: SparkSession, tables_dir: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Since when each repeat patient's medicines and diagnoses have been unchanged."""
+    return patients.unchanged_since(repeat_visits(spark, tables_dir, as_of), *_t(spark, tables_dir, "opitemrece", "drugitems", "ovstdiag"), as_of)
+
+
 def active_patients_trailing(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Exact patients under treatment in the 15 and the 100 days up to each day.
 

@@ -55,13 +55,17 @@ def _described(rows: DataFrame) -> DataFrame:
     return B.described(rows.withColumn("position", F.col("position").cast("int")), RECORD_FIELDS)
 
 
-def payload_records(payloads: DataFrame) -> DataFrame:
-    """One row per record of every decodable body, field values as sent (text)."""
+def payload_records(payloads: DataFrame, kinds: bool = False) -> DataFrame:
+    """One row per record of every decodable body, field values as sent (text).
+
+    With ``kinds``, ``_text_<count>`` says whether a count was sent as text.
+    """
     marked = payloads.select("payload_id", "body", B.numbers_as_written("body").alias("_marked"))
     texts = B.records_of(B.records_of(marked, "body"), "_marked", "_texts")
     r = _described(texts.select("payload_id", F.posexplode(F.when(F.col("_recs").isNotNull(), F.col("_texts"))).alias("position", "_rec")))
     return r.select("payload_id", "position", B.text_as_written("_h").alias("hoscode"), B.text_as_written("_d").alias("visit_date"),
-                    *[B.text_as_written(COUNT_ALIAS[c]).alias(SHORT[c]) for c in COUNTS])
+                    *[B.text_as_written(COUNT_ALIAS[c]).alias(SHORT[c]) for c in COUNTS],
+                    *[B.is_text(COUNT_ALIAS[c]).alias(f"_text_{c}") for c in COUNTS if kinds])
 
 
 def judged(payloads: DataFrame, hospital: DataFrame) -> DataFrame:
