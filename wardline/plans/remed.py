@@ -11,8 +11,9 @@ diagnosis).  The visit repeats its prior when both baskets and both diagnosis
 sets are equal; NULL never matches.
 
 Plan at scale: only item lines of the last ``days + max_gap`` days are read
-(the date filter reaches the scan).  Diagnoses are reduced to the visits found in
-them before they are gathered into sets, so neither grows with the site's history.
+(the date filter reaches the scan), and once: the baskets made from them are kept in
+a checkpoint, and every later step starts from these.  Diagnoses are reduced to the
+kept visits before they are gathered into sets, so neither grows with the site's history.
 The as-of join runs over one candidate per patient-day (see ``wardline.operators.asof``).
 """
 
@@ -28,6 +29,7 @@ from wardline.operators.joins import config_value, keep_registered, without
 from wardline.operators.latest import latest_per_key
 from wardline.operators.series import daily_distinct, date_spine, fill_days
 from wardline.operators.signatures import basket_signature, item_totals, set_signature
+from wardline.workspace import settled
 
 # Window and gap of the re-medication rule, in days.
 WINDOW_DAYS = 15
@@ -106,7 +108,8 @@ def assess_current_visits(opitemrece: DataFrame, drugitems: DataFrame, ovstdiag:
     if first_day is not None:
         first = to_pydate(first_day)
         scan_from = shift(first, -max_gap)
-    baskets = drug_baskets(opitemrece, drugitems, since=scan_from, until=end).select("hn", "vn", "vstdate", "items")
+    baskets = settled(drug_baskets(opitemrece, drugitems, since=scan_from, until=end).select(
+        "hn", "vn", "vstdate", "items"))
     sets = diagnosis_sets(ovstdiag.join(baskets.select("vn"), "vn", "left_semi")).select("vn", "codes")
     visits = baskets.join(sets, "vn", "left")
     current = without(visits.where(F.col("vstdate").between(first, end)), doctor_operation, "vn")

@@ -29,6 +29,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/wardline/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Removes a folder of ``new_folder`` that this run wrote and that nothing reads any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, for steps that must see the same rows."""
     shared_root(df.sparkSession)
