@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
 from wardline.llm.words import ODD, hashed_words, mix, shingles
-from wardline.workspace import new_folder
+from wardline.workspace import discard, new_folder
 
 FILTER_BITS = 1 << 27
 
@@ -89,8 +89,8 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(found ^ ODD), dtype=np.uint64)])
     out = []
     for tag in (band, band + 1):  # shared with the band below and with the band above
-        largest = int(size_bands(percent, 1 << 40)[tag + 1]) - 1
-        apart = (100 - percent) * 2 * largest // (100 + percent)
+        # One of two sets that need this tag is in the band below it; two in the upper band share the next tag.
+        apart = (100 - percent) * (int(size_bands(percent, 1 << 40)[tag]) - 1) // percent
         if not apart:
             continue  # only equal sets are so similar
         parts = apart // 2 + 1
@@ -149,25 +149,28 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
     nothing.  Rows with a NULL key count as one document in their group.
     """
     spark = df.sparkSession
+    written: dict[str, str] = {}
 
     def kept(frame: DataFrame, label: str) -> DataFrame:
-        at = new_folder(spark, f"similar-{label}")
+        written[label] = at = new_folder(spark, f"similar-{label}")
         frame.write.parquet(at)
         return spark.read.parquet(at)
 
-    rows = kept(df.select(F.col(key).alias("doc"),
-                          set_summaries(text, width, min(1.0, 0.015 * (100 - percent))).alias("_s")).select(
+    summaries = kept(df.select(F.col(key).alias("doc"),
+                               set_summaries(text, width, min(1.0, 0.015 * (100 - percent))).alias("_s")).select(
         "doc", "_s.*"), "summaries")
+    rows = kept(summaries.select("doc", "n", "set_hash"), "members")
     groups = rows.where("n > 0").groupBy("set_hash", "n").agg(F.min("doc").alias("doc"))
     possible = groups
     for again in (False, True):  # without the sets that dropped out, more shingles occur once
-        present = rows.where(_possibly_in(possible, "set_hash")) if again else rows
+        present = summaries.where(_possibly_in(possible, "set_hash")) if again else summaries
         # A shingle with one set hash only occurs nowhere else.
         alone = present.select("set_hash", F.explode("low").alias("shingle")).groupBy("shingle").agg(
             F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("other")).where("set_hash = other") \
             .groupBy("set_hash").agg(F.count(F.lit(1)).alias("alone"))
         possible = kept(possible.join(alone, "set_hash", "left").where(
             100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).select("set_hash", "n", "doc"), "possible")
+    discard(spark, written["summaries"])  # by far the largest table
     # The filter spares most other texts the way to the join, and one shuffle serves both steps.
     texts = df.select(F.col(key).alias("doc"), F.col(text).alias("_text")).where(_possibly_in(possible, "doc")) \
         .dropDuplicates(["doc"]).join(possible.select("doc"), "doc", "left_semi")
@@ -182,6 +185,7 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
         "a", "b", F.col("n_b").alias("n"), "similar", (F.col("n_a") + F.col("n_b") - 2 * F.col("common")).alias("d"),
         F.slice(F.concat(new, missing), 1, F.floor((100 - percent) * F.col("n_b") / percent).cast("int") + 1)
         .alias("deviations")), "compared")
+    discard(spark, written["signatures"])
 
     unlike = compared.where("not similar").select("a").distinct()
     deviating = compared.join(unlike, "a", "left_semi").select(
