@@ -37,7 +37,8 @@ LATIN = re.compile("[\\x00-\\u024f]*")
 LATIN_PIECES = re.compile(SHAPE.format("A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f",
                                        "0-9\xb2\xb3\xb9\xbc-\xbe", "\\t-\\r \x85\xa0"))
 SLICE = 1 << 14
-MEMO_PIECES = 250_000
+MEMO_PIECES = 150_000
+ROWS = 256  # rows whose tokens and decoded texts are held at once
 MEMO_LENGTH = 64
 EMPTY = np.zeros(0, np.int32)
 
@@ -203,8 +204,8 @@ def round_trip(df: DataFrame, definition: str, text: str = "text", ids: str = "i
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         machine = transducer(definition)
-        for batch in texts:
-            rows = [machine.encode(t.as_py()) for t in batch]
+        for part in (b[i:i + ROWS] for b in texts for i in range(0, max(1, len(b)), ROWS)):
+            rows = [machine.encode(t.as_py()) for t in part]
             ends = np.cumsum([0, *map(len, rows)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([EMPTY, *rows]))
             yield pa.StructArray.from_arrays([lists, pa.array(map(machine.decode, rows), pa.string())], ["ids", "decoded"])
