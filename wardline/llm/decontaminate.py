@@ -1,10 +1,11 @@
 """Finding benchmark items inside long documents by MinHash containment search.
 
-Of a short item's word shingles, the few with the smallest hashes are a random sample, so
-the share of them that a document contains estimates how much of the item it contains,
-however long the document is.  Items are partitioned by size: each size band has its own
-cut-off hash, and a document looks up only its shingles below the highest cut-off among
-the bands that could fit in it.  Every candidate is then verified on all shingles.
+A document that contains four fifths of a short item's word shingles lacks one fifth at
+most, so it holds at least one of any larger number of them.  That many are looked up of
+every item, those with the smallest hashes, and no containing document is missed, however
+long it is.  Items are partitioned by size: each size band has its own cut-off hash, and a
+document looks up only its shingles below the highest cut-off among the bands that could
+fit in it.  Every candidate is then verified on all shingles.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from wardline.workspace import new_folder
 
 WIDTH = 5
-SKETCH = 6
 
 
 def shingle_hashes(text: str | Column, width: int = WIDTH) -> Column:
@@ -36,18 +36,18 @@ def _cut_off(size: Column, bands: list[tuple[int, int]], threshold: float) -> Co
 
 
 def contained_items(documents: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "item_id",
-                    text: str = "text", threshold: float = 0.8, sketch: int = SKETCH) -> DataFrame:
+                    text: str = "text", threshold: float = 0.8) -> DataFrame:
     """Pairs of a document and an item of which it contains at least ``threshold`` of the word shingles.
 
     Columns: the two keys, ``item_shingles``, ``shared_shingles`` and ``containment``.
     An item with fewer than five words is too short to recognise and matches nothing, as do
     NULL and empty texts.  Rows with a NULL key are left out; repeated rows give one pair.
-    An item at the threshold is missed with probability (1 - threshold) ^ sketch.
     """
     spark = documents.sparkSession
     listed = items.where(F.col(item).isNotNull()).select(
         F.col(item).alias("_item"), F.array_sort(shingle_hashes(text)).alias("_all")).where(F.size("_all") > 0)
-    listed = listed.withColumn("_least", F.slice("_all", 1, sketch)).withColumn(
+    needed = F.ceil(threshold * F.size("_all") - 1e-9).cast("int")  # shingles that a containing document holds
+    listed = listed.withColumn("_least", F.slice("_all", 1, F.size("_all") - needed + 1)).withColumn(
         "_band", F.floor(F.log2(F.size("_all"))).cast("int"))
     bands = [tuple(r) for r in listed.groupBy("_band").agg(F.max(F.array_max("_least"))).collect()]  # 31 at most
     least = listed.select("_item", F.size("_all").alias("_size"), F.explode("_least").alias("_hash"))
