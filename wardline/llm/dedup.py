@@ -2,15 +2,19 @@
 
 Texts are keyed by a 64-bit hash.  The directory maps a hash's leading bits to buckets;
 while a bucket holds more keys than its capacity, it is split on one more bit, doubling
-the directory when needed.  Each bucket is a range of keys with one owner task, which
-chains the entries of colliding keys: two texts are equal only if all their bytes are.
+the directory when needed.  A bucket is a range of keys; entries of colliding keys are
+chained in it, and two texts share an entry only if all their bytes are equal.  Every row
+then finds its entry through the same directory.
 
 Copies are combined before anything is shuffled, so a text repeated in a third of all
-rows arrives as one entry per input partition.
+rows arrives as one entry per input partition.  Rows that look up such a text are spread
+over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from wardline.workspace import new_folder
 
 WHITE = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
 MAX_BUCKETS = 4096
+HOT_SHARE = 1000  # a text is hot if it makes up more than one in so many rows, so there are fewer hot texts than that
+SPREAD = 64  # lookup tasks for the rows of a hot text
 
 
 def without_space(text: str | Column) -> Column:
@@ -51,56 +57,56 @@ def directory(sizes: list[int], capacity: int) -> list[int]:
         slots = [(slot >> depth - b[1] - 1, b[1] + 1) if b in full else b for slot, b in enumerate(slots)]
 
 
-def build_index(df: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = 100_000) -> DataFrame:
-    """Index of the different texts of ``df``, one row each, written below ``spark.checkpoint.dir``.
-
-    Columns: ``bucket``, ``hash``, ``digest`` (SHA-256 of the text without white space, which
-    tells apart the entries chained under one hash), ``keep_id`` and ``keep_chars`` (the row
-    with the most characters, then the smallest key) and ``group_size``.
-    """
-    spark = df.sparkSession
-    body = without_space(text)
-    rows = df.select(F.col(key).alias("id"), body.alias("body"),
-                     F.length(F.coalesce(F.col(text), F.lit(""))).alias("chars"))
-    # Grouping by hash and text compares bytes wherever hashes agree.
-    same = rows.groupBy(F.xxhash64("body").alias("hash"), "body", "chars").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("id").alias("id"))
-    entries_at = new_folder(spark, "dedup-entries")
-    same.select("hash", F.coalesce(F.sha2("body", 256), F.lit("")).alias("digest"), "chars", "rows", "id").write.parquet(entries_at)
-    entries = spark.read.parquet(entries_at)
-
+def find_buckets(keys: DataFrame, capacity: int) -> Callable[[Column], Column]:
+    """The directory for the different values of ``keys.hash``, as a function from a hash to its bucket."""
     cells = (4 * MAX_BUCKETS - 1).bit_length()
     sizes = [0] * (1 << cells)
-    for cell, n in entries.groupBy(leading_bits(F.col("hash"), cells).alias("cell")).count().collect():
+    for cell, n in keys.select("hash").distinct().groupBy(leading_bits(F.col("hash"), cells).alias("cell")).count().collect():
         sizes[cell] = n
     slots = directory(sizes, max(capacity, 4 * sum(sizes) // MAX_BUCKETS))
-    slot = leading_bits(F.col("hash"), (len(slots) - 1).bit_length())
-    owned = entries.withColumn("bucket", F.element_at(F.lit(slots), slot + 1)).repartition("bucket")
-    best = F.min_by(F.struct("id", "chars"), F.struct(-F.col("chars"), F.col("id").isNull(), "id"))
-    index = owned.groupBy("bucket", "hash", "digest").agg(
-        F.sum("rows").alias("group_size"), best.alias("best")).select(
-        "bucket", "hash", "digest", F.col("best.id").alias("keep_id"), F.col("best.chars").alias("keep_chars"),
-        "group_size")
-    index_at = new_folder(spark, "dedup-index")
-    index.write.partitionBy("bucket").parquet(index_at)
-    return spark.read.schema(index.schema).parquet(index_at)  # without rows there is no file to tell the columns
+    return lambda key: F.element_at(F.lit(slots), leading_bits(key, (len(slots) - 1).bit_length()) + 1)
 
 
-def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = 100_000,
+                     hashed: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Every row's group of equal texts and whether the row is the one that stays.
 
     Texts are equal when identical without ASCII white space; NULL counts as empty.  Of a
     group, the row with the most characters stays, then the one with the smallest key.
     Rows that repeat the key and the length of the staying row stay with it.
     Returns the key, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+
+    The index is written below ``spark.checkpoint.dir``, one folder a bucket.  ``capacity`` is
+    the number of keys a bucket holds before it is split, ``hashed`` the function that keys texts.
     """
+    spark = df.sparkSession
     body = without_space(text)
-    rows = df.select(F.col(key), body.alias("_body"), F.length(F.coalesce(F.col(text), F.lit(""))).alias("_chars"))
-    hashed = rows.select(key, "_chars", F.xxhash64("_body").alias("hash"), F.coalesce(F.sha2("_body", 256), F.lit("")).alias("digest"))
-    index = build_index(df, key, text).drop("bucket")
-    kept = F.col(key).eqNullSafe(F.col("keep_id")) & (F.col("_chars") == F.col("keep_chars"))
-    return hashed.join(index, ["hash", "digest"]).select(
-        key, "keep_id", "group_size", kept.alias("kept"), F.col("digest").alias("text_sha256"))
+    rows = df.select(F.col(key).alias("id"), body.alias("body"), hashed(body).alias("hash"),
+                     F.length(F.coalesce(F.col(text), F.lit(""))).alias("chars"))
+    bucket = find_buckets(rows, capacity)
+    digest = F.coalesce(F.sha2("body", 256), F.lit("")).alias("digest")
+
+    # Grouping by text within a bucket's hash compares bytes along the chain of that hash.
+    same = rows.groupBy(bucket(F.col("hash")).alias("bucket"), "hash", "body", "chars").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("id").alias("id"))
+    best = F.min_by(F.struct("id", "chars"), F.struct(-F.col("chars"), F.col("id").isNull(), "id"))
+    entries = same.select("bucket", "hash", digest, "chars", "rows", "id").repartition("bucket").groupBy(
+        "bucket", "hash", "digest").agg(F.sum("rows").alias("group_size"), best.alias("best")).select(
+        "bucket", "hash", "digest", F.col("best.id").alias("keep_id"), F.col("best.chars").alias("keep_chars"), "group_size")
+    index_at = new_folder(spark, "dedup-index")
+    entries.write.partitionBy("bucket").parquet(index_at)
+    index = spark.read.schema(entries.schema).parquet(index_at)  # without rows there is no file to tell the columns
+
+    total = index.agg(F.sum("group_size")).first()[0] or 0
+    hot = [r.hash for r in index.where(F.col("group_size") * HOT_SHARE > total).select("hash").distinct().collect()]
+    is_hot = F.col("hash").isin(hot) if hot else F.lit(False)
+    spread = F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int")).otherwise(0)
+    wanted = rows.select("id", "chars", bucket(F.col("hash")).alias("bucket"), "hash", digest, spread.alias("part"))
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, SPREAD - 1).otherwise(0)))
+    found = wanted.join(index.withColumn("part", copies), ["bucket", "hash", "digest", "part"])
+    kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("chars") == F.col("keep_chars"))
+    return found.select(F.col("id").alias(key), "keep_id", "group_size", kept.alias("kept"),
+                        F.col("digest").alias("text_sha256"))
 
 
 def without_rows(df: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
