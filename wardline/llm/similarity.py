@@ -139,6 +139,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.withColumn("similar", 100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
 
 
+def _with_possible_partners(compared: DataFrame, percent: int) -> DataFrame:
+    """Members that may be similar to another one although one of the two is unlike their leader.
+
+    Similar sets differ in few elements, so their distances ``d`` from the leader are close.  The
+    closer the nearest distance below a member's own, the fewer of its deviations need to be looked up.
+    """
+    reach = F.floor((100 - percent) * F.col("n") / percent)  # most elements in which a similar set differs
+    groups = compared.groupBy("a").agg(
+        F.count(F.when(~F.col("similar"), 1)).alias("unlike"), F.min("d").alias("least"),
+        F.min(F.when(~F.col("similar"), F.col("d"))).alias("nearest"),
+        F.max(F.when(F.col("similar"), F.col("d"))).alias("farthest")).where("unlike > 0")
+    near_unlike = F.col("nearest") <= F.col("d") + reach
+    partnered = (F.col("unlike") > 1) | F.coalesce(F.col("farthest") >= F.col("d") - reach, F.lit(False))
+    below = F.when(F.col("similar"), F.col("nearest")).otherwise(F.col("least"))  # no partner has a smaller distance
+    needed = F.floor((F.least(F.col("d") - below, reach) + reach) / 2) + 1
+    return compared.join(groups, "a").where(F.when(F.col("similar"), near_unlike).otherwise(partnered)).withColumn(
+        "deviations", F.slice("deviations", 1, F.greatest(needed, F.lit(0)).cast("int"))).select(*compared.columns)
+
+
 def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                    percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
@@ -187,9 +206,9 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
         .alias("deviations")), "compared")
     discard(spark, written["signatures"])
 
-    unlike = compared.where("not similar").select("a").distinct()
-    deviating = compared.join(unlike, "a", "left_semi").select(
-        F.col("a").alias("leader"), "b", "n", "similar", "d", F.posexplode("deviations").alias("at", "shingle"))
+    deviating = _with_possible_partners(compared, percent).select(
+        F.col("a").alias("leader"), "b", "n", "similar", "d", F.posexplode("deviations").alias("at", "shingle")) \
+        .withColumn("shingle", F.shiftright("shingle", 32).cast("int"))  # half of it finds every pair, and moves less
     x, y = deviating.alias("x"), deviating.alias("y")
     apart = F.floor((100 - percent) * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     shared = F.ceil((F.col("x.d") + F.col("y.d") - apart) / 2)  # deviations that similar sets have in common
