@@ -39,7 +39,7 @@ _powers: dict[str, np.ndarray] = {}
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of an odd base, modulo 2^64."""
     name = str(base)
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, BLOCK + 2), base, np.uint64)
         steps[0] = 1
         _powers[name] = np.cumprod(steps, dtype=np.uint64)
