@@ -126,6 +126,24 @@ def test_similar_groups_of_members_unlike_their_leader(spark):
     assert {r.doc_id: r.component_id for r in found} == group and 12 <= len(set(group.values())) < len(texts)
 
 
+def test_linked_documents_are_not_paired_again(spark, monkeypatch):
+    """Near copies that share a passage with an older, unlike document link through few comparisons."""
+    base = [f"b{i}" for i in range(100)]
+    copies = [[*base[:i], "changed", *base[i + 1:]] for i in range(1, 81)]
+    older = [*base[:70], *(f"o{i}" for i in range(30))]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([older, *copies])], "doc_id long, text string")
+    compared, verified = [], similarity._verified
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(similarity, "_verified", counted)
+    found = similarity.similar_groups(rows, width=3, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, **{i: 1 for i in range(1, 81)}}
+    assert compared[1] <= len(copies)
+
+
 def test_contained_items(spark, docs):
     words = LONG.split()
     items = spark.createDataFrame(

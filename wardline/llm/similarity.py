@@ -4,11 +4,14 @@ Two sets with a Jaccard similarity of at least s differ in a bounded number of e
 Sets are banded by size.  For each band the domain of shingle hashes is cut into so many
 partitions that two similar sets differ at most once in one of them; cutting each into
 three and enumerating the pairs of thirds gives signatures of which similar sets share one.
+Thirds that hold next to nothing are alike in many unlike sets.  A set with such thirds is also
+found by its rarest shingles, so many of them that every similar set has one among its own.
 
 No group of sets with a common signature is expanded into pairs.  Its smallest member is
 compared with the others.  Two members of which one is unlike that leader can only be
 similar if they deviate from it in the same elements, so further candidates share one of
-each one's first few deviations.  Every candidate is verified on the whole sets.
+each one's first few deviations, the rare ones first.  Members that are linked
+already, if only through others, need no candidates among themselves.  Every candidate is verified on the whole sets.
 
 Before all that, documents drop out of which too many shingles occur nowhere else: they
 cannot be similar to any.  This is seen on the shingles with the lowest hashes.
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
@@ -29,6 +32,9 @@ from wardline.llm.words import ODD, hashed_words, mix, shingles
 from wardline.workspace import discard, new_folder
 
 FILTER_BITS = 1 << 27
+TELLING = 3  # thirds with fewer shingles than this make no signature
+COMMON = 16  # a shingle in more sets than this is looked up after the others
+MOST_COMMON = 1 << 20  # so many of them are told apart, 8 MB
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -83,11 +89,15 @@ def _cuts(cells: int) -> np.ndarray:
     return np.array([(i << 64) // cells for i in range(1, cells)], np.uint64)
 
 
-def signatures(found: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted set; two different sets at least ``percent`` similar share one."""
+def signatures(ordered: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures of a set; two different sets at least ``percent`` similar share one.
+
+    All sets must list their shingles in one order, best with rare ones first.
+    """
+    found = np.sort(ordered)
     band = int(np.searchsorted(size_bands(percent, 1 << 40), len(found), "right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(found ^ ODD), dtype=np.uint64)])
-    out = []
+    out, vague = [], False
     for tag in (band, band + 1):  # shared with the band below and with the band above
         # One of two sets that need this tag is in the band below it; two in the upper band share the next tag.
         apart = (100 - percent) * (int(size_bands(percent, 1 << 40)[tag]) - 1) // percent
@@ -95,10 +105,14 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets are so similar
         parts = apart // 2 + 1
         edges = np.concatenate([[0], np.searchsorted(found, _cuts(3 * parts)), [len(found)]])
-        cells = np.diff(sums[edges]).reshape(parts, 3)
+        cells, held = np.diff(sums[edges]).reshape(parts, 3), np.diff(edges).reshape(parts, 3)
         pairs = cells.sum(1, keepdims=True, dtype=np.uint64) - cells
+        telling = (held.sum(1, keepdims=True) - held).ravel() >= TELLING
         place = np.arange(3 * parts, dtype=np.uint64) + np.uint64(tag << 40)
-        out.append(mix(mix(pairs.ravel()) + mix(place)))
+        out.append(mix(mix(pairs.ravel()) + mix(place))[telling])
+        vague |= not telling.all()
+    if vague:  # a similar set lacks at most (100 - percent) % of the shingles, so it has one of these
+        out.append(ordered[:len(ordered) * (100 - percent) // 100 + 1])
     return np.concatenate([np.zeros(0, np.uint64), *out])
 
 
@@ -110,6 +124,28 @@ def _signature_lists(sets: str, percent: int) -> Column:
     return signed(sets)
 
 
+def _rare_first(sets: DataFrame) -> DataFrame:
+    """The sets with the shingles that many of them hold moved to the end, the most common last."""
+    common = sets.select(F.explode("set").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n")) \
+        .where(F.col("n") > COMMON).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toArrow()
+    falling = common.column("shingle").to_numpy()
+    order = np.argsort(falling)
+    known = sets.sparkSession.sparkContext.broadcast((falling[order], len(order) - order))
+
+    @F.arrow_udf("array<bigint>")
+    def ordered(rows: pa.Array) -> pa.Array:
+        values, places = known.value
+        out = []
+        for r in rows:
+            found = r.values.to_numpy()
+            at = np.minimum(np.searchsorted(values, found), max(len(values) - 1, 0))
+            last = np.where(values[at] == found, places[at], 0) if len(values) else np.zeros(len(found), int)
+            out.append(found[np.argsort(last, kind="stable")].view(np.uint64))
+        return _lists(out)
+
+    return sets.withColumn("set", ordered("set"))
+
+
 def _possibly_in(keys: DataFrame, key: str) -> Column:
     """Whether a row's key may be among ``keys``: never false for one of them, sometimes true for others.
 
@@ -140,7 +176,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_possible_partners(compared: DataFrame, percent: int) -> DataFrame:
-    """Members that may be similar to another one although one of the two is unlike their leader.
+    """Members that may be similar to another one although one of the two is not ``similar`` (linked) to their leader.
 
     Similar sets differ in few elements, so their distances ``d`` from the leader are close.  The
     closer the nearest distance below a member's own, the fewer of its deviations need to be looked up.
@@ -194,29 +230,37 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
     texts = df.select(F.col(key).alias("doc"), F.col(text).alias("_text")).where(_possibly_in(possible, "doc")) \
         .dropDuplicates(["doc"]).join(possible.select("doc"), "doc", "left_semi")
     sets = kept(texts.select("doc", shingle_sets("_text", width).alias("set")).select(
-        "doc", F.size("set").alias("n"), "set"), "sets")
+        "doc", F.size("set").alias("n"), "set"), "unordered")
+    sets = kept(_rare_first(sets), "sets")
+    discard(spark, written["unordered"])
 
     signed = kept(sets.select("doc", F.explode(_signature_lists("set", percent)).alias("signature")), "signatures")
     leaders = signed.groupBy("signature").agg(F.min("doc").alias("a"), F.max("doc").alias("_last")).where("a < _last")
     pairs = signed.join(leaders, "signature").where("a != doc").select("a", F.col("doc").alias("b")).distinct()
-    new, missing = F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b")
+    new, missing = F.array_except("set_b", "set_a"), F.reverse(F.array_except("set_a", "set_b"))  # few lack what is common
     compared = kept(_verified(pairs, sets, percent).select(
         "a", "b", F.col("n_b").alias("n"), "similar", (F.col("n_a") + F.col("n_b") - 2 * F.col("common")).alias("d"),
         F.slice(F.concat(new, missing), 1, F.floor((100 - percent) * F.col("n_b") / percent).cast("int") + 1)
         .alias("deviations")), "compared")
     discard(spark, written["signatures"])
 
-    deviating = _with_possible_partners(compared, percent).select(
-        F.col("a").alias("leader"), "b", "n", "similar", "d", F.posexplode("deviations").alias("at", "shingle")) \
+    near = connected_components(compared.where("similar").select("a", "b"))
+    of_a, of_b = (near.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")) for side in "ab")
+    linked = compared.join(of_a, "a", "left").join(of_b, "b", "left").withColumn(
+        "similar", F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select(*compared.columns, F.coalesce("group_b", "b").alias("group"))
+    deviating = _with_possible_partners(linked, percent).select(
+        F.col("a").alias("leader"), "b", "n", "group", "d", F.posexplode("deviations").alias("at", "shingle")) \
         .withColumn("shingle", F.shiftright("shingle", 32).cast("int"))  # half of it finds every pair, and moves less
+    alike = Window.partitionBy("leader", "shingle")
+    deviating = deviating.withColumn("_other", F.min("group").over(alike) != F.max("group").over(alike)).where("_other")
     x, y = deviating.alias("x"), deviating.alias("y")
     apart = F.floor((100 - percent) * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     shared = F.ceil((F.col("x.d") + F.col("y.d") - apart) / 2)  # deviations that similar sets have in common
     further = x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle"))
-                     & (F.col("x.b") < F.col("y.b")) & ~(F.col("x.similar") & F.col("y.similar"))
+                     & (F.col("x.b") < F.col("y.b")) & (F.col("x.group") != F.col("y.group"))
                      & (F.col("x.at") <= F.col("x.d") - shared) & (F.col("y.at") <= F.col("y.d") - shared)
                      ).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
-    links = compared.where("similar").select("a", "b").unionByName(
+    links = near.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
         _verified(further, sets, percent).where("similar").select("a", "b"))
     merged = connected_components(links)
     named = groups.join(merged.withColumnRenamed("node", "doc"), "doc", "left").select(
