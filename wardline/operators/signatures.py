@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import keep_registered
+from wardline.operators.spread import together as gathered
 
 VISIT_KEYS = ("hn", "vn", "vstdate")
 
@@ -31,7 +32,7 @@ def item_totals(lines: DataFrame, register: DataFrame, keys: Sequence[str] = VIS
     """
     taken = keep_registered(lines.where(F.col(keys[0]).isNotNull()), register, item)
     if together:
-        taken = taken.repartition(*keys)
+        taken = gathered(taken, keys, lines.count())
     return taken.groupBy(*keys, item).agg(
         F.sum(qty).alias("total_qty"), F.count(F.lit(1)).alias("n_lines")
     )
