@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import in_session_zone
 from wardline.operators.joins import without
+from wardline.operators.spread import together
 from wardline.plans.remed import dispensing_item_totals, dispensing_visits
 
 ITEM_LINE_COLUMNS = ("hn", "vn", "vstdate", "icode", "qty", "unitprice", "last_modified")
@@ -24,7 +25,9 @@ def item_lines_without_patient(opitemrece: DataFrame) -> DataFrame:
 
 def duplicate_item_lines(opitemrece: DataFrame) -> DataFrame:
     """Item lines entered more than once, equal in every column (NULL equals NULL)."""
-    groups = opitemrece.groupBy(*ITEM_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # A price is a float, which is compared in another form than it is dealt by.
+    lines = together(opitemrece, [c for c in ITEM_LINE_COLUMNS if c != "unitprice"], opitemrece.count())
+    groups = lines.groupBy(*ITEM_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return in_session_zone(groups.where(F.col("copies") >= 2))
 
 
