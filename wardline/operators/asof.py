@@ -6,11 +6,11 @@ least ``min_gap`` and at most ``max_gap`` days earlier.  Events nearer than
 tried once the latest one is out of band.
 
 The plan never pairs events.  Events are first reduced to one candidate per
-entity and day (the greatest tie-break wins), with partial aggregation before
-the shuffle; a window over those entity-days then carries the latest day at
+entity and day (the greatest tie-break wins), in the one shuffle that also
+serves the window; a window over those entity-days then carries the latest day at
 least ``min_gap`` back, which Spark computes in one pass over a growing frame.
 An entity's window partition is bounded by the days in its history, not by
-its number of events, so a very busy entity cannot flood a task.  The prior
+its number of events; these pass through the aggregate one by one.  The prior
 found for each day is joined back to the events of that day.
 """
 
@@ -42,7 +42,8 @@ def prior_in_band(candidates: DataFrame, by: Sequence[str], time: str, order: st
     by = list(by)
     target = candidates if queries is None else queries
     payload = F.struct(F.col(order).alias("o"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
-    best = (candidates.where(F.col(time).isNotNull())
+    # Dealt by entity, the events need no second shuffle for the window.
+    best = (candidates.where(F.col(time).isNotNull()).repartition(*by)
             .groupBy(*by, time).agg(F.max_by(payload, F.col(order)).alias("_best")))
     if queries is not None and not queries_in_candidates:
         query_days = (queries.where(F.col(time).isNotNull()).select(*by, time).distinct()
