@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.conftest import canon, data_dir
 from wardline.jobs import refresh as jobs
 from wardline.jobs import reports
+from wardline.plans import remed
 from wardline.plans.refresh import read_destination
 from wardline.schemas import STORED_VISIT_TYPE
 from wardline.sinks.tables import write_upsert
@@ -65,3 +66,12 @@ def test_replays_and_incremental(spark):
         assert replay[d] == v
     refreshed = jobs.remed_summary_refresh(spark, folder).collect()
     assert {r.visit_date: r.count_case_dx_rx_same_prev_vst for r in refreshed} == last
+
+
+def test_replay_assesses_visits_once(spark, monkeypatch):
+    calls, assess = [], remed.assess_current_visits
+    monkeypatch.setattr(remed, "assess_current_visits", lambda *a, **k: calls.append(a) or assess(*a, **k))
+    folder = data_dir("sf0.001")
+    found = {r.visit_date: r[2] for r in jobs.remed_summary_replay(spark, folder, first="2026-04-30").collect()}
+    assert len(calls) == 1
+    assert found == {r.visit_date: r[2] for r in reports.remed_daily_backfill(spark, folder, "2026-04-16").collect()}

@@ -72,17 +72,10 @@ def remed_summary_replay(spark: SparkSession, tables_dir: str, first: str = "202
                          destination: str | None = None) -> DataFrame:
     """One re-medication refresh per day from ``first`` to ``last`` into one destination.
 
-    The runs share one persisted slice of the inputs: the item lines any of
-    them can read (from ``max_gap + 14`` days before ``first`` to ``last``)
-    and the diagnoses and procedures of those visit numbers.  The slice is
-    bounded by the replay's date range, not by the history.
+    The runs share one assessment of all visits in their windows, which reads the item lines
+    from ``max_gap + 14`` days before ``first`` to ``last`` once.
     """
     t = load_tables(spark, tables_dir, REMED_TABLES)
     path = destination or new_folder(spark, "remed_summary") + "/table"
-    slice_ = rf.remed_inputs_for(t, first, last)
-    try:
-        rf.replay(rf.refresh_remed, spark, slice_, first, last, path)
-    finally:
-        for name in ("opitemrece", "ovstdiag", "doctor_operation"):
-            slice_[name].unpersist()
+    rf.replay(rf.remed_refresh_for(t, first, last), spark, t, first, last, path)
     return rf.read_destination(spark, path, STORED_REMED)

@@ -71,15 +71,21 @@ def refresh_remed(spark: SparkSession, tables: dict[str, DataFrame], as_of: Date
     write_upsert(spark, updates, destination, KEYS, STORED_REMED)
 
 
-def remed_inputs_for(tables: dict[str, DataFrame], first: DateLike, last: DateLike) -> dict[str, DataFrame]:
-    """The re-medication inputs every report day from ``first`` to ``last`` can touch, persisted."""
-    from wardline.functions.dates import between_dates
-    lo = shift(first, -(remed.WINDOW_DAYS - 1) - remed.MAX_GAP)
-    lines = tables["opitemrece"].where(between_dates("vstdate", lo, last)).persist()
-    vns = lines.select("vn").distinct()
-    return dict(tables, opitemrece=lines,
-                ovstdiag=tables["ovstdiag"].join(vns, "vn", "left_semi").persist(),
-                doctor_operation=tables["doctor_operation"].join(vns, "vn", "left_semi").persist())
+def remed_refresh_for(tables: dict[str, DataFrame], first: DateLike, last: DateLike):
+    """``refresh_remed`` for report days from ``first`` to ``last``, which share one assessment of the visits.
+
+    A visit's prior and eligibility do not depend on the report day; each refresh takes the visits of its window.
+    """
+    paired = settled(remed.assess_current_visits(
+        tables["opitemrece"], tables["drugitems"], tables["ovstdiag"], tables["doctor_operation"], last,
+        first_day=shift(first, -(remed.WINDOW_DAYS - 1))))
+
+    def refresh(spark: SparkSession, tables: dict[str, DataFrame], as_of: DateLike, destination: str) -> None:
+        window = paired.where(F.col("vstdate").between(shift(as_of, -(remed.WINDOW_DAYS - 1)), to_pydate(as_of)))
+        report = remed.remed_summary(remed.repeat_visits_from(window), tables["opdconfig"], as_of)
+        write_upsert(spark, _as_stored(report, REMED_CONTRACT, STORED_REMED), destination, KEYS, STORED_REMED)
+
+    return refresh
 
 
 def replay(refresh, spark: SparkSession, tables: dict[str, DataFrame], first: DateLike, last: DateLike,
