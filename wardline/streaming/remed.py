@@ -12,17 +12,9 @@ visits again, so a restart changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from wardline.functions.dates import DateLike, between_dates, shift
 from wardline.plans import remed
@@ -30,35 +22,12 @@ from wardline.plans.refresh import KEYS, _as_stored, read_destination
 from wardline.schemas import OPITEMRECE, REMED_CONTRACT, STORED_REMED
 from wardline.sinks.tables import read_keyed, write_upsert
 
-LINE = "hn string, vn string, vstdate date, icode string, qty long"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 REPEATS = T.StructType([T.StructField("hn", T.StringType()), T.StructField("vn", T.StringType()),
                         T.StructField("visit_date", T.DateType())])
 
 
-class PatientLines(StatefulProcessor):
-    """Keeps every patient's lines and returns all of a patient's lines when new ones arrive."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.lines = handle.getValueState("lines", "lines string")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = json.loads(self.lines.get()[0]) if self.lines.exists() else []
-        for part in rows:
-            known += [[vn, str(day), icode, None if pd.isna(qty) else int(qty)]
-                      for vn, day, icode, qty in zip(part["vn"], part["vstdate"], part["icode"], part["qty"])]
-        self.lines.update((json.dumps(known),))
-        out = pd.DataFrame(known, columns=["vn", "vstdate", "icode", "qty"])
-        out["vstdate"] = out["vstdate"].map(dt.date.fromisoformat)
-        out["qty"] = out["qty"].astype("Int64")
-        out.insert(0, "hn", key[0])
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
 def run_remed_stream(spark: SparkSession, landing: str, tables: dict[str, DataFrame], as_of: DateLike,
                      destination: str, checkpoint: str, repeats: str, files_per_batch: int | None = None) -> None:
     """Process every item-line file available in ``landing``, then stop.
@@ -71,12 +40,14 @@ def run_remed_stream(spark: SparkSession, landing: str, tables: dict[str, DataFr
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     first = shift(as_of, -(remed.WINDOW_DAYS - 1) - remed.MAX_GAP)
     lines = remed.registered_lines(reader.parquet(landing).where(between_dates("vstdate", first, as_of)), tables["drugitems"])
-    patients = lines.groupBy("hn").transformWithStateInPandas(
-        PatientLines(), outputStructType=LINE, outputMode="append", timeMode="none")
+    # In update mode a patient whose lines arrive comes out with all lines so far, and nobody else does.
+    patients = lines.groupBy("hn").agg(F.collect_list(F.struct("vn", "vstdate", "icode", "qty")).alias("lines"))
+    # Only those with a visit in the window can repeat one there.
+    patients = patients.where(F.exists("lines", lambda line: line.vstdate >= F.lit(shift(as_of, 1 - remed.WINDOW_DAYS))))
 
     def reassess(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
+        batch = batch.select("hn", F.inline("lines")).persist()
         found = remed.repeat_visits(batch, tables["drugitems"], tables["ovstdiag"], tables["doctor_operation"], as_of)
         seen = batch.select("hn").distinct()
         # The repeats of the window are few; the whole table is written anew, without the patients' earlier ones.
@@ -87,9 +58,9 @@ def run_remed_stream(spark: SparkSession, landing: str, tables: dict[str, DataFr
         batch.unpersist()
 
     before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)  # the only store that keeps state of this kind
+    spark.conf.set(STATE_STORE, ROCKS_DB)  # keeps the lines on disk, not in the executors' memory
     try:
-        query = (patients.writeStream.foreachBatch(reassess).option("checkpointLocation", checkpoint)
+        query = (patients.writeStream.outputMode("update").foreachBatch(reassess).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
@@ -101,6 +72,3 @@ def read_summary(spark: SparkSession, destination: str) -> DataFrame:
     df = read_destination(spark, destination, STORED_REMED)
     return df.orderBy(F.col("visit_date").desc()).select(
         "hoscode", F.date_format("visit_date", "yyyy-MM-dd").alias("visit_date"), remed.COUNT_COLUMN)
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])  # the processor needs no install on the cluster
