@@ -234,3 +234,29 @@ def test_language_scores_follow_word_order(spark):
     score = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 60).collect()}
     assert score[60].base_score == pytest.approx(score[61].base_score)
     assert score[60].score > score[61].score + 10 and score[60].score == pytest.approx(score[0].score)
+
+
+def test_tables_follow_their_distribution():
+    """Against customers seated one by one, whose tables are then weighted for what the others' tables say."""
+    rng, discount, crowd = np.random.default_rng(3), 0.6, 4.0
+    for n, prior in ((2, 0.3), (5, 0.3), (5, 2.0)):
+        weight = {1: 1.0}
+        for seated in range(1, n):  # ways to sit at so many tables
+            weight = {t: weight.get(t - 1, 0) + weight.get(t, 0) * (seated - discount * t) for t in range(1, seated + 2)}
+        chance = {t: w * (discount * crowd * prior) ** t for t, w in weight.items()}
+        expected = sum(t * w for t, w in chance.items()) / sum(chance.values())
+        found = language_model.reseat(np.full(40_000, n), crowd, np.full(40_000, math.log(prior)), discount, rng)
+        assert found.mean() == pytest.approx(expected, abs=0.03) and 1 <= found.min() <= found.max() <= n
+    # No jump where the exact distribution ends.
+    edge = [language_model.reseat(np.full(20_000, n), 30.0, np.full(20_000, -0.5), discount, rng).mean()
+            for n in (language_model.FEW, language_model.FEW + 1)]
+    assert edge[1] == pytest.approx(edge[0], rel=0.05)
+
+
+def test_contexts_lean_on_the_shared_restaurant(spark, monkeypatch):
+    """Contexts are seated twice, the second time with the probabilities of the shared restaurant."""
+    told = []
+    seat = language_model._seat_pairs
+    monkeypatch.setattr(language_model, "_seat_pairs", lambda *args, tell: told.append(tell) or seat(*args, tell=tell))
+    docs = spark.createDataFrame([(i, f"a b c{i % 3} a b") for i in range(9)], "doc_id long, text string")
+    assert all(-50 < r.score < 0 for r in language_model.score_texts(docs, F.lit(True)).collect()) and told == [False, True]
