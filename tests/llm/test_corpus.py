@@ -144,6 +144,39 @@ def test_linked_documents_are_not_paired_again(spark, monkeypatch):
     assert compared[1] <= len(copies)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature_and_sets_of_other_sizes_none(percent):
+    rng = np.random.default_rng(7)
+    fresh = lambda n: rng.integers(1, 1 << 63, n).astype(np.uint64)
+    rare = fresh(20)
+    signed = [set(similarity.signatures(np.concatenate([rare, fresh(n)]), percent).tolist()) for n in (3000, 6000, 12000)]
+    assert not signed[0] & signed[1] and not signed[1] & signed[2]
+    for size in rng.integers(5, 900, 300).tolist() + [5000] * 5:
+        common = np.sort(fresh(size))
+        most = size * 100 // percent - size  # as many as similar sets may have apart
+        cut = int(rng.integers(0, most + 1))
+        one, two = (np.sort(np.concatenate([common, fresh(n)])) for n in (cut, most - cut))
+        assert not most or set(similarity.signatures(one, percent).tolist()) & set(similarity.signatures(two, percent).tolist())
+
+
+def test_documents_with_many_shingles_of_their_own_are_not_signed(spark, monkeypatch):
+    """Texts of which one half is found elsewhere and the other nowhere are similar to none."""
+    passage = [f"p{i}" for i in range(200)]
+    halves = [[*passage, *(f"own{n}x{i}" for i in range(200))] for n in range(20)]
+    twins = [[*passage[:100], *(f"t{i}" for i in range(200)), end] for end in ("one", "two")]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([*halves, *twins])], "doc_id long, text string")
+    signed, ordered = [], similarity._rare_first
+
+    def counted(sets):
+        signed.extend(r.doc for r in sets.select("doc").collect())
+        return ordered(sets)
+
+    monkeypatch.setattr(similarity, "_rare_first", counted)
+    found = similarity.similar_groups(rows, width=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: i for i in range(20)}, 20: 20, 21: 20}
+    assert sorted(signed) == [20, 21]
+
+
 def test_contained_items(spark, docs):
     words = LONG.split()
     items = spark.createDataFrame(

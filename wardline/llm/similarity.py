@@ -4,8 +4,9 @@ Two sets with a Jaccard similarity of at least s differ in a bounded number of e
 Sets are banded by size.  For each band the domain of shingle hashes is cut into so many
 partitions that two similar sets differ at most once in one of them; cutting each into
 three and enumerating the pairs of thirds gives signatures of which similar sets share one.
-Thirds that hold next to nothing are alike in many unlike sets.  A set with such thirds is also
-found by its rarest shingles, so many of them that every similar set has one among its own.
+Thirds that hold next to nothing are alike in many unlike sets.  A set with more of
+them than the spare partitions make up for is also found, among sets of about its size, by its
+rarest shingles, so many of them that every similar set has one among its own.
 
 No group of sets with a common signature is expanded into pairs.  Its smallest member is
 compared with the others.  Two members of which one is unlike that leader can only be
@@ -14,7 +15,8 @@ each one's first few deviations, the rare ones first.  Members that are linked
 already, if only through others, need no candidates among themselves.  Every candidate is verified on the whole sets.
 
 Before all that, documents drop out of which too many shingles occur nowhere else: they
-cannot be similar to any.  This is seen on the shingles with the lowest hashes.
+cannot be similar to any.  This is seen on the shingles with the lowest hashes first, and
+on all shingles of the documents that are left.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from wardline.workspace import discard, new_folder
 
 FILTER_BITS = 1 << 27
 TELLING = 3  # thirds with fewer shingles than this make no signature
+SPARE = 32  # for so many differing shingles there is one more partition than similar sets need
 COMMON = 16  # a shingle in more sets than this is looked up after the others
 MOST_COMMON = 1 << 20  # so many of them are told apart, 8 MB
 
@@ -97,22 +100,22 @@ def signatures(ordered: np.ndarray, percent: int) -> np.ndarray:
     found = np.sort(ordered)
     band = int(np.searchsorted(size_bands(percent, 1 << 40), len(found), "right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(found ^ ODD), dtype=np.uint64)])
-    out, vague = [], False
+    out = []
     for tag in (band, band + 1):  # shared with the band below and with the band above
         # One of two sets that need this tag is in the band below it; two in the upper band share the next tag.
         apart = (100 - percent) * (int(size_bands(percent, 1 << 40)[tag]) - 1) // percent
         if not apart:
             continue  # only equal sets are so similar
-        parts = apart // 2 + 1
+        spare = apart // SPARE
+        parts = apart // 2 + 1 + spare  # similar sets differ at most once in more than ``spare`` of them
         edges = np.concatenate([[0], np.searchsorted(found, _cuts(3 * parts)), [len(found)]])
         cells, held = np.diff(sums[edges]).reshape(parts, 3), np.diff(edges).reshape(parts, 3)
         pairs = cells.sum(1, keepdims=True, dtype=np.uint64) - cells
-        telling = (held.sum(1, keepdims=True) - held).ravel() >= TELLING
+        telling = held.sum(1, keepdims=True) - held >= TELLING
         place = np.arange(3 * parts, dtype=np.uint64) + np.uint64(tag << 40)
-        out.append(mix(mix(pairs.ravel()) + mix(place))[telling])
-        vague |= not telling.all()
-    if vague:  # a similar set lacks at most (100 - percent) % of the shingles, so it has one of these
-        out.append(ordered[:len(ordered) * (100 - percent) // 100 + 1])
+        out.append(mix(mix(pairs.ravel()) + mix(place))[telling.ravel()])
+        if (~telling.all(1)).sum() > spare:  # a similar set lacks at most (100 - percent) %, so it has one of these
+            out.append(mix(ordered[:len(ordered) * (100 - percent) // 100 + 1] + mix(place[:1])))
     return np.concatenate([np.zeros(0, np.uint64), *out])
 
 
@@ -167,6 +170,15 @@ def _possibly_in(keys: DataFrame, key: str) -> Column:
     return seen(place)
 
 
+def _in_company(rows: DataFrame, sets: DataFrame, key: str, shingles: str, percent: int) -> DataFrame:
+    """The rows without those of which too many of the listed shingles have no other key: they are similar to none."""
+    alone = sets.select(key, F.explode(shingles).alias("shingle")).groupBy("shingle").agg(
+        F.min(key).alias(key), F.max(key).alias("_other")).where(F.col(key) == F.col("_other")) \
+        .groupBy(key).agg(F.count(F.lit(1)).alias("alone"))
+    return rows.join(alone, key, "left").where(
+        100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).drop("alone")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` with both sets, their sizes and whether they are similar."""
     one = sets.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("set").alias("set_a"))
@@ -219,19 +231,15 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
     possible = groups
     for again in (False, True):  # without the sets that dropped out, more shingles occur once
         present = summaries.where(_possibly_in(possible, "set_hash")) if again else summaries
-        # A shingle with one set hash only occurs nowhere else.
-        alone = present.select("set_hash", F.explode("low").alias("shingle")).groupBy("shingle").agg(
-            F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("other")).where("set_hash = other") \
-            .groupBy("set_hash").agg(F.count(F.lit(1)).alias("alone"))
-        possible = kept(possible.join(alone, "set_hash", "left").where(
-            100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).select("set_hash", "n", "doc"), "possible")
+        possible = kept(_in_company(possible, present, "set_hash", "low", percent), "possible")
     discard(spark, written["summaries"])  # by far the largest table
     # The filter spares most other texts the way to the join, and one shuffle serves both steps.
     texts = df.select(F.col(key).alias("doc"), F.col(text).alias("_text")).where(_possibly_in(possible, "doc")) \
         .dropDuplicates(["doc"]).join(possible.select("doc"), "doc", "left_semi")
     sets = kept(texts.select("doc", shingle_sets("_text", width).alias("set")).select(
         "doc", F.size("set").alias("n"), "set"), "unordered")
-    sets = kept(_rare_first(sets), "sets")
+    company = _in_company(sets.select("doc", "n"), sets, "doc", "set", percent)
+    sets = kept(_rare_first(sets.where(_possibly_in(company, "doc"))), "sets")
     discard(spark, written["unordered"])
 
     signed = kept(sets.select("doc", F.explode(_signature_lists("set", percent)).alias("signature")), "signatures")
